@@ -55,19 +55,30 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Groups up to this many values are ranked directly by one ordered window per group.
+DIRECT_MAX_ROWS = 2_000_000
+
+
 def order_statistics(df: DataFrame, value: str, by: Sequence[str], ranks: DataFrame,
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     buckets: int = DEFAULT_BUCKETS, direct_max_rows: int | None = None) -> DataFrame:
     """Exact k-th smallest values.
 
     ``df`` holds the values (nulls are ignored); ``ranks`` holds ``(*by, r)`` with 1-based
     ranks ``1 <= r <= n`` of the group. Returns ``(*by, r, value)``.
+
+    One small aggregate first finds the largest group. When it has at most
+    ``direct_max_rows`` values every group is ranked by a window over its distinct values;
+    otherwise the sketch-and-bucket path bounds the rows any one task must order.
     """
     by = list(by)
     base = df.select(*by, F.col(value).alias("__x")).where(F.col("__x").isNotNull())
+    largest = base.groupBy(*by).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0] or 0
+    if largest <= (DIRECT_MAX_ROWS if direct_max_rows is None else direct_max_rows):
+        return _ranked_values(base, by, ranks.select(*by, "r"), [])
     probs = [i / buckets for i in range(1, buckets)]
     splits = _checkpointed(base.groupBy(*by).agg(
         F.percentile_approx("__x", probs, 20 * buckets).alias("__splits")))
-    tagged = _ns_join(base, F.broadcast(splits) if not by else splits, by).withColumn(
+    tagged = _ns_join(base, splits, by).withColumn(
         "__b", F.size(F.filter("__splits", lambda s: s < F.col("__x")))).drop("__splits")
     counts = tagged.groupBy(*by, "__b").agg(F.count(F.lit(1)).alias("__c"))
     before = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1) if by else \
@@ -75,16 +86,24 @@ def order_statistics(df: DataFrame, value: str, by: Sequence[str], ranks: DataFr
     counts = counts.withColumn("__before", F.coalesce(F.sum("__c").over(before), F.lit(0)))
     targets = _ns_join(ranks.select(*by, "r"), counts, by).where(
         (F.col("r") > F.col("__before")) & (F.col("r") <= F.col("__before") + F.col("__c"))).select(
-        *by, "r", "__b", "__before")
+        *by, "__b", (F.col("r") - F.col("__before")).alias("__local_r"), "r")
     wanted = targets.select(*by, "__b").distinct()
     slice_ = _ns_join(tagged, wanted, [*by, "__b"], "left_semi")
-    distinct_vals = slice_.groupBy(*by, "__b", "__x").agg(F.count(F.lit(1)).alias("__m"))
-    upto = Window.partitionBy(*by, "__b").orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
+    local = _ranked_values(slice_, [*by, "__b"], targets.select(*by, "__b", F.col("__local_r").alias("r"), 
+                           F.col("r").alias("__global_r")), ["__global_r"])
+    return local.select(*by, F.col("__global_r").alias("r"), "value")
+
+
+def _ranked_values(base: DataFrame, keys: Sequence[str], ranks: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Values at ranks ``r`` within ``keys`` groups, from a running count over distinct values."""
+    keys = list(keys)
+    distinct_vals = base.groupBy(*keys, "__x").agg(F.count(F.lit(1)).alias("__m"))
+    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    upto = w.orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
     distinct_vals = distinct_vals.withColumn("__hi", F.sum("__m").over(upto)).withColumn(
         "__lo", F.col("__hi") - F.col("__m"))
-    hit = _ns_join(targets, distinct_vals, [*by, "__b"]).where(
-        (F.col("r") - F.col("__before") > F.col("__lo")) & (F.col("r") - F.col("__before") <= F.col("__hi")))
-    return hit.select(*by, "r", F.col("__x").alias("value"))
+    hit = _ns_join(ranks, distinct_vals, keys).where((F.col("r") > F.col("__lo")) & (F.col("r") <= F.col("__hi")))
+    return hit.select(*keys, "r", *carry, F.col("__x").alias("value"))
 
 
 def clean_values(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -130,14 +149,20 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = (), trim: float = 0.
         F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("sd"),
         F.min(value).alias("min"), F.max(value).alias("max"),
         F.skewness(value).alias("__g1"), F.kurtosis(value).alias("__g2"))
-    med = quantiles(vals, value, by, [0.5], ["median"], with_n=False)
-    # Trimmed mean: the values ranked k+1 .. n-k, found from the two boundary order statistics.
+    # Median and the trimmed mean's two boundary order statistics come from one pass.
     k = F.floor(F.lit(trim) * F.col("n")).cast("long")
-    ranks = moments.select(*by, F.explode(F.array_distinct(F.array(k + 1, F.col("n") - k))).alias("r"))
-    ranks = ranks.where(F.col("r") >= 1)
-    bounds = order_statistics(vals, value, by, ranks)
-    bnd = _ns_join(moments.select(*by, "n", k.alias("k")), bounds, by).groupBy(*by, "n", "k").agg(
-        F.min_by("value", "r").alias("__vlo"), F.max_by("value", "r").alias("__vhi"))
+    h = (F.col("n") + 1) / 2.0
+    ranks = moments.select(*by, F.explode(F.array_distinct(F.array(
+        F.floor(h).cast("long"), F.ceil(h).cast("long"), k + 1, F.col("n") - k))).alias("r"))
+    stats = order_statistics(vals, value, by, ranks.where(F.col("r") >= 1))
+    packed = stats.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("r", "value"))).alias("__m"))
+    info = _ns_join(moments.select(*by, "n", k.alias("k"), h.alias("__h")), packed, by)
+
+    def at(r):
+        return F.element_at("__m", r.cast("long"))
+
+    med = info.select(*by, ((at(F.floor("__h")) + at(F.ceil("__h"))) / 2).alias("median"))
+    bnd = info.select(*by, "n", "k", at(F.col("k") + 1).alias("__vlo"), at(F.col("n") - F.col("k")).alias("__vhi"))
     x = F.col(value)
     joined = _ns_join(vals, bnd, by)
     trimmed = joined.groupBy(*by).agg(

@@ -49,3 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a frame that reads it back.
+
+    Used where an expensive intermediate (tokenised text, a joined model) feeds several
+    passes; the lineage is cut, so a lost executor re-reads stored data instead of
+    recomputing the whole chain.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
