@@ -11,13 +11,26 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
+# Largest planner size estimate (bytes) accepted without counting rows.
+BROADCAST_MAX_BYTES = 8 * 1024 * 1024
 
-    The check runs one count over the (small) side. Beyond the bound the frame is returned
-    unchanged and the planner falls back to a shuffle join, with adaptive execution free
-    to switch to a broadcast from runtime sizes.
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after checking its size.
+
+    The planner's size estimate comes first: for a scan with filters and projections it
+    is bounded by the bytes of the files read. When that estimate is too large to decide,
+    one count over the side checks it has at most ``max_rows`` rows. Beyond the bound the
+    frame is returned unchanged and the planner falls back to a shuffle join, with
+    adaptive execution free to switch to a broadcast from runtime sizes.
     """
+    try:
+        estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        estimate = None
+    if estimate is not None and estimate <= max_bytes:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

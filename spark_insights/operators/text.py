@@ -25,6 +25,9 @@ WORD_WITH_APOSTROPHES = r"[\p{L}\p{M}\p{Nd}]+(?:'[\p{L}\p{M}\p{Nd}]+)*"
 PUNCT_OR_SYMBOL = r"[\p{P}\p{S}]"
 # A tag: from '<' to the next '>'.
 TAG = r"<[^>]*>"
+# A chunk: a maximal run of token characters, punctuation and symbols. Chunk edges are
+# never letters, so contraction rules and punctuation deletion can run chunk by chunk.
+CHUNK = r"[\p{L}\p{M}\p{Nd}\p{P}\p{S}]+"
 
 
 def word_count(text: Column | str) -> Column:
@@ -69,6 +72,27 @@ def tokenize(df: DataFrame, id_col: str, text: Column, pattern: str = TOKEN, nam
         id_col, (F.col("pos") + 1).cast("int").alias("pos"), name)
 
 
+def heavy_token_array(text: Column, contractions: Sequence[tuple[str, str]]) -> Column:
+    """Tokens of ``text`` after contraction expansion and punctuation deletion, as an array.
+
+    Equivalent to expanding contractions over the whole text, deleting punctuation and
+    symbols, then taking runs of letters, marks and digits; but the contraction rules run
+    only on the chunks that contain an apostrophe, which are few.
+    """
+    chunks = F.regexp_extract_all(text, F.lit(f"({CHUNK})"), 1)
+
+    def per_chunk(c: Column) -> Column:
+        expanded = F.when(F.instr(c, "'") > 0, expand_contractions(c, contractions)).otherwise(c)
+        return F.regexp_extract_all(strip_punctuation(expanded), F.lit(f"({TOKEN})"), 1)
+    return F.flatten(F.transform(chunks, per_chunk))
+
+
+def tokenize_array(df: DataFrame, id_col: str, tokens: Column, name: str = "token") -> DataFrame:
+    """One row per element of a token array, numbered ``pos`` 1, 2, ... within its document."""
+    return df.select(id_col, F.posexplode(tokens).alias("pos", name)).select(
+        id_col, (F.col("pos") + 1).cast("int").alias("pos"), name)
+
+
 def lemmatize(tokens: DataFrame, lemmas: DataFrame, col: str = "token") -> DataFrame:
     """Replace tokens found in the lemma list (``word``, ``base``) by their base."""
     lex = bounded_broadcast(lemmas.select(F.col("word").alias("__lw"), F.col("base").alias("__lb")))

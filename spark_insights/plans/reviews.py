@@ -266,9 +266,8 @@ def light_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_tokens_frame(r: DataFrame, contractions: list[tuple[str, str]], lemmas: DataFrame,
                        stopwords: DataFrame) -> DataFrame:
     """(review_id, pos, token) after expansion, punctuation removal, lemmas and stop words."""
-    clean = T.light_clean("text")
-    text = T.strip_punctuation(T.expand_contractions(clean, contractions))
-    toks = T.tokenize(r.where(F.col("text").isNotNull()), "review_id", text)
+    arr = T.heavy_token_array(T.light_clean("text"), contractions)
+    toks = T.tokenize_array(r.where(F.col("text").isNotNull()), "review_id", arr)
     return T.remove_stopwords(T.lemmatize(toks, lemmas), stopwords)
 
 

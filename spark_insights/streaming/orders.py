@@ -70,9 +70,10 @@ def incremental_order_ingest(spark: SparkSession, data_dir: str, output_dir: str
                               read_table(spark, data_dir, "returned_orders"))
 
 
-def monthly_sales_stream(spark: SparkSession, source_dir: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
+def monthly_sales_stream(spark: SparkSession, source_dir: str, out: str, max_files_per_trigger: int = 1,
+                         file_name: str = "order_lines.parquet") -> DataFrame:
     """Maintain monthly sales over a stream of order lines and return the final table."""
-    lines = order_line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    lines = order_line_stream(spark, source_dir, file_name, max_files_per_trigger)
     unique = lines.dropDuplicates(["row_id"])
     dated = unique.select(month_start(parse_mdy("order_date")).alias("month"), nan_to_null("sales").alias("sales")).where(
         F.col("month").isNotNull())
