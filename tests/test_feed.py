@@ -43,3 +43,27 @@ def test_record_problems(spark):
     probs = sorted((r.review_id, r.problem) for r in record_problems(recs).collect())
     assert probs == [(1, "bad_score"), (1, "missing_text"), (1, "missing_user"), (3, "bad_score"), (3, "missing_user"),
                      (4, "bad_score"), (4, "missing_user"), (4, "repeated")]
+
+
+def test_incremental_parse_matches_batch(spark, sf, tmp_path):
+    import os
+    from pyspark.sql import functions as F
+    from spark_insights.sources.tables import read_table
+    from spark_insights.streaming.feed import parse_feed_stream
+    feed = read_table(spark, sf, "review_feed")
+    src = tmp_path / "src"
+    # Three arrival files cut at line numbers that fall inside records.
+    cuts = [(0, 700), (700, 1500), (1500, 10**9)]
+    for i, (lo, hi) in enumerate(cuts):
+        part = feed.where((F.col("line_no") > lo) & (F.col("line_no") <= hi)).coalesce(1)
+        part.write.parquet(str(src / f"p{i}"))
+        name = [f for f in os.listdir(src / f"p{i}") if f.endswith(".parquet")][0]
+        os.rename(src / f"p{i}" / name, src / f"review_feed_{i}.parquet")
+    out = str(tmp_path / "out")
+    got = parse_feed_stream(spark, str(src), out, "review_feed_*.parquet")
+    expected = parse_feed(feed).select("feed_file", "record_no", "product_id", "user_id", "score", "text")
+    g = sorted(tuple(r) for r in got.collect())
+    e = sorted(tuple(r) for r in expected.collect())
+    assert g == e
+    again = parse_feed_stream(spark, str(src), out, "review_feed_*.parquet")
+    assert sorted(tuple(r) for r in again.collect()) == e
