@@ -611,7 +611,7 @@ GROUP BY p.category
 # Reference SQL (DuckDB) for monthly sales over distinct, date-parsed lines.
 MONTHLY_SALES_SQL = r"""
 WITH l AS (
-  SELECT DISTINCT ON (row_id) row_id, order_date, CASE WHEN isnan(sales) THEN NULL ELSE sales END AS sales
+  SELECT DISTINCT ON (row_id) row_id, order_date, CASE WHEN CAST(sales AS VARCHAR) = 'nan' THEN NULL ELSE sales END AS sales
   FROM order_lines
 ), d AS (
   SELECT date_trunc('month', CASE WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}')
@@ -644,9 +644,137 @@ FROM l LEFT JOIN r ON regexp_replace(l.order_id, '^\s+|\s+$', '', 'g') = r.k
 TOP_SUBCATEGORIES_BY_SALES_SQL = r"""
 WITH l AS (
   SELECT DISTINCT ON (row_id) regexp_replace(sub_category, '^\s+|\s+$', '', 'g') AS sub_category,
-         CASE WHEN isnan(sales) THEN NULL ELSE sales END AS sales
+         CASE WHEN CAST(sales AS VARCHAR) = 'nan' THEN NULL ELSE sales END AS sales
   FROM order_lines
 ), a AS (SELECT sub_category, coalesce(sum(sales), 0.0) AS sales FROM l GROUP BY sub_category)
 SELECT sub_category, sales, CAST(row_number() OVER (ORDER BY sales DESC, sub_category) AS INTEGER) AS rank
 FROM a QUALIFY rank <= 25
 """
+
+
+def _trim_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _mdy_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({c}, '%m/%d/%y') AS DATE) END")
+
+
+def _agreed_sql(c: str) -> str:
+    t = _trim_sql(c)
+    return f"CASE WHEN count({t}) = count(*) AND min({t}) = max({t}) THEN min({t}) END AS {c}"
+
+
+# Reference SQL (DuckDB): the line model as common table expressions, ending in ``model``.
+# NaN is recognised through its text form: DuckDB folds numeric NaN tests on Parquet
+# columns away using the column statistics.
+LINE_MODEL_CTE_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (row_id) * FROM order_lines),
+ret AS (SELECT DISTINCT {_trim_sql('order_id')} AS k FROM returned_orders WHERE order_id IS NOT NULL),
+b AS (SELECT customer_id, {', '.join(_agreed_sql(c) for c in BUYER_ATTRIBUTES)} FROM buyers GROUP BY customer_id),
+model AS (
+  SELECT l.row_id, l.order_id, {_mdy_sql('l.order_date')} AS order_date, {_mdy_sql('l.ship_date')} AS ship_date,
+         {_trim_sql('l.ship_mode')} AS ship_mode, l.customer_id, l.product_id, {_trim_sql('l.category')} AS category,
+         {_trim_sql('l.sub_category')} AS sub_category, l.product_name,
+         CASE WHEN CAST(l.sales AS VARCHAR) = 'nan' THEN NULL ELSE l.sales END AS sales, l.quantity,
+         CASE WHEN CAST(l.discount AS VARCHAR) = 'nan' THEN NULL ELSE l.discount END AS discount,
+         CASE WHEN CAST(l.profit AS VARCHAR) = 'nan' THEN NULL ELSE l.profit END AS profit,
+         CAST(CASE WHEN ret.k IS NULL THEN 0 ELSE 1 END AS INTEGER) AS returned,
+         b.segment, b.city, b.state, b.postal_code, b.region
+  FROM l LEFT JOIN ret ON {_trim_sql('l.order_id')} = ret.k LEFT JOIN b ON l.customer_id = b.customer_id)
+"""
+
+# Reference SQL (DuckDB): the line model itself.
+LINE_MODEL_SQL = LINE_MODEL_CTE_SQL + "SELECT * FROM model"
+
+# Reference SQL (DuckDB): sales per region, ranked.
+SALES_BY_REGION_SQL = LINE_MODEL_CTE_SQL + """
+, a AS (SELECT region, coalesce(sum(sales), 0.0) AS sales, count(*) AS lines FROM model
+        WHERE region IS NOT NULL GROUP BY region)
+SELECT region, sales, lines, CAST(row_number() OVER (ORDER BY sales DESC, region) AS INTEGER) AS rank FROM a
+"""
+
+# Reference SQL (DuckDB): profit per segment, ranked.
+PROFIT_BY_SEGMENT_SQL = LINE_MODEL_CTE_SQL + """
+, a AS (SELECT segment, coalesce(sum(profit), 0.0) AS profit, count(*) AS lines FROM model
+        WHERE segment IS NOT NULL GROUP BY segment)
+SELECT segment, profit, lines, CAST(row_number() OVER (ORDER BY profit DESC, segment) AS INTEGER) AS rank FROM a
+"""
+
+
+def _aov_sql(by: str) -> str:
+    return LINE_MODEL_CTE_SQL + f"""
+, o AS (SELECT order_id, city, state, coalesce(sum(sales), 0.0) AS s FROM model
+        WHERE city IS NOT NULL AND state IS NOT NULL GROUP BY order_id, city, state),
+a AS (SELECT {by}, count(*) AS orders, avg(s) AS average_order_value FROM o GROUP BY {by})
+SELECT {by}, orders, average_order_value,
+       CAST(row_number() OVER (ORDER BY average_order_value DESC, {by}) AS INTEGER) AS rank
+FROM a QUALIFY rank <= 10
+"""
+
+
+# Reference SQL (DuckDB): average order value, top 10 cities and states.
+AVERAGE_ORDER_VALUE_BY_CITY_SQL = _aov_sql("city")
+AVERAGE_ORDER_VALUE_BY_STATE_SQL = _aov_sql("state")
+
+# Reference SQL (DuckDB): one row per order.
+ORDER_TOTALS_SQL = LINE_MODEL_CTE_SQL + """
+SELECT order_id,
+  arg_min(customer_id, row_id) FILTER (WHERE customer_id IS NOT NULL) AS customer_id,
+  arg_min(segment, row_id) FILTER (WHERE segment IS NOT NULL) AS segment,
+  arg_min(region, row_id) FILTER (WHERE region IS NOT NULL) AS region,
+  arg_min(city, row_id) FILTER (WHERE city IS NOT NULL) AS city,
+  arg_min(state, row_id) FILTER (WHERE state IS NOT NULL) AS state,
+  arg_min(ship_mode, row_id) FILTER (WHERE ship_mode IS NOT NULL) AS ship_mode,
+  arg_min(order_date, row_id) FILTER (WHERE order_date IS NOT NULL) AS order_date,
+  arg_min(ship_date, row_id) FILTER (WHERE ship_date IS NOT NULL) AS ship_date,
+  coalesce(sum(sales), 0.0) AS sales, coalesce(sum(profit), 0.0) AS profit,
+  CAST(max(returned) AS INTEGER) AS returned, count(*) AS lines
+FROM model GROUP BY order_id
+"""
+
+# Reference SQL (DuckDB): dashboard KPIs with no selection.
+RETAIL_DASHBOARD_KPIS_SQL = LINE_MODEL_CTE_SQL + """
+, o AS (SELECT order_id, max(returned) AS r FROM model GROUP BY order_id)
+SELECT (SELECT coalesce(sum(sales), 0.0) FROM model) AS total_sales,
+       (SELECT coalesce(sum(profit), 0.0) FROM model) AS total_profit,
+       (SELECT count(DISTINCT customer_id) FROM model) AS customers,
+       (SELECT count(*) FROM o) AS orders,
+       (SELECT avg(r) FROM o) AS return_rate
+"""
+
+# Reference SQL (DuckDB): sales per month and trimmed category.
+MONTHLY_CATEGORY_SALES_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (row_id) * FROM order_lines),
+d AS (SELECT date_trunc('month', CASE WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}')
+                 THEN try_strptime(order_date, '%m/%d/%y') END)::DATE AS month,
+             regexp_replace(category, '^\s+|\s+$', '', 'g') AS category,
+             CASE WHEN CAST(sales AS VARCHAR) = 'nan' THEN NULL ELSE sales END AS sales FROM l)
+SELECT month, category, coalesce(sum(sales), 0.0) AS sales, count(*) AS lines FROM d
+WHERE month IS NOT NULL GROUP BY month, category
+"""
+
+# Reference SQL (DuckDB): order-level return rate per sub-category of 'Technology'.
+RETURN_RATE_DRILLDOWN_SQL = r"""
+WITH pairs AS (
+  SELECT DISTINCT regexp_replace(sub_category, '^\s+|\s+$', '', 'g') AS sub_category,
+                  regexp_replace(order_id, '^\s+|\s+$', '', 'g') AS k
+  FROM order_lines WHERE regexp_replace(category, '^\s+|\s+$', '', 'g') = 'Technology'
+), ret AS (SELECT DISTINCT regexp_replace(order_id, '^\s+|\s+$', '', 'g') AS k FROM returned_orders)
+SELECT p.sub_category, count(*) AS orders, CAST(count(r.k) AS BIGINT) AS returned_orders,
+       count(r.k) / count(*) AS return_rate
+FROM pairs p LEFT JOIN ret r ON p.k = r.k GROUP BY p.sub_category
+"""
+
+# Reference SQL (DuckDB): 30-bin histogram of line sales.
+SALES_HISTOGRAM_SQL = r"""
+WITH v AS (SELECT DISTINCT ON (row_id) row_id, sales FROM order_lines),
+x AS (SELECT sales AS x FROM v WHERE sales IS NOT NULL AND CAST(sales AS VARCHAR) != 'nan'),
+s AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 30.0 AS w FROM x),
+b AS (SELECT CAST(least(floor((x - lo) / w) + 1, 30) AS INTEGER) AS bin FROM x, s),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
+SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * w AS lower, lo + g.bin * w AS upper,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM s, range(1, 31) g(bin) LEFT JOIN c ON c.bin = g.bin
+"""
