@@ -117,3 +117,31 @@ def league_panel_report(spark: SparkSession, data_dir: str, output_dir: str | No
     pairs = spark.read.parquet(f"{out}/pairs")
     loess_trend(pairs, "lagged_points", "mean_attendance").write.parquet(f"{out}/trend")
     return association_frame(pairs)
+
+
+def _team_sql(c: str) -> str:
+    return f"regexp_replace(replace(replace(replace({c}, 'Women', ''), 'Ladies', ''), 'Belles', ''), '^\\s+|\\s+$', '', 'g')"
+
+
+# Reference SQL (DuckDB): top-tier home attendance per team and season, 2020-2021 excluded.
+TEAM_SEASON_ATTENDANCE_SQL = f"""
+WITH m AS (SELECT * FROM league_matches QUALIFY row_number() OVER (PARTITION BY match_id) = 1)
+SELECT division, season, {_team_sql('home_team_name')} AS team, count(*) AS matches, count(attendance) AS attended,
+       avg(attendance) AS mean_attendance
+FROM m WHERE tier = 1 AND season NOT IN ('2020-2021') GROUP BY 1, 2, 3
+"""
+
+# Reference SQL (DuckDB): top-tier standings with goal-difference order and stacked points.
+SEASON_STANDINGS_SQL = f"""
+WITH s AS (SELECT *, {_team_sql('team_name')} AS team FROM league_standings WHERE tier = 1
+           QUALIFY row_number() OVER (PARTITION BY division, season, team_id, tier) = 1),
+g AS (SELECT division, team, CAST(row_number() OVER (PARTITION BY division ORDER BY avg(goal_difference), team) AS INTEGER)
+      AS gd_order FROM s GROUP BY division, team),
+j AS (SELECT s.*, g.gd_order FROM s JOIN g USING (division, team))
+SELECT division, season, team_id, team, position, points, goal_difference, gd_order,
+       CAST(coalesce(sum(points) OVER (PARTITION BY division, season ORDER BY gd_order, team_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS points_lower,
+       CAST(coalesce(sum(points) OVER (PARTITION BY division, season ORDER BY gd_order, team_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + points AS BIGINT) AS points_upper
+FROM j
+"""

@@ -311,3 +311,69 @@ def visit_demographics_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def visits_skim(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
     """Type-aware summary of every visit column, optionally per group."""
     return skim(read_table(spark, data_dir, "store_visits"), by)
+
+
+def _spend_long_sql() -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT cust_id, '{c}' AS category, CASE WHEN CAST(purch_{c} AS VARCHAR) = 'nan' THEN NULL ELSE purch_{c} END AS v "
+        f"FROM grocery_spend" for c in SPEND_CATEGORIES)
+    return f"""
+WITH raw AS ({parts}),
+spend AS (SELECT cust_id, category, coalesce(sum(v), 0.0) AS spend FROM raw GROUP BY cust_id, category),
+tot AS (SELECT cust_id, sum(spend) AS total_spend FROM spend GROUP BY cust_id),
+shares AS (SELECT s.cust_id, s.category, s.spend, t.total_spend,
+                  CASE WHEN t.total_spend <> 0 THEN s.spend / t.total_spend END AS share
+           FROM spend s JOIN tot t USING (cust_id))
+"""
+
+
+# Reference SQL (DuckDB): spend, total and share per customer and category.
+SPEND_SHARES_SQL = _spend_long_sql() + "SELECT cust_id, category, spend, total_spend, share FROM shares"
+
+# Reference SQL (DuckDB): z-scored shares per category.
+STANDARDIZED_SPEND_SHARES_SQL = _spend_long_sql() + """
+, pos AS (SELECT * FROM shares WHERE total_spend <> 0),
+st AS (SELECT category, avg(share) AS m, stddev_samp(share) AS s FROM pos GROUP BY category)
+SELECT p.cust_id, p.category, CASE WHEN st.s > 0 THEN (p.share - st.m) / st.s END AS z
+FROM pos p JOIN st USING (category)
+"""
+
+# Reference SQL (DuckDB): per-category spend summary with a [min-max] label.
+CATEGORY_SPEND_SUMMARY_SQL = _spend_long_sql() + """
+SELECT category, count(*) AS customers, avg(spend) AS mean, stddev_samp(spend) AS sd, min(spend) AS min,
+       max(spend) AS max, '[' || printf('%.2f', min(spend)) || '-' || printf('%.2f', max(spend)) || ']' AS range
+FROM shares GROUP BY category
+"""
+
+# Reference SQL (DuckDB): headline store figures.
+CUSTOMER_KPIS_SQL = _spend_long_sql() + f"""
+SELECT CAST({len(SPEND_CATEGORIES)} AS INTEGER) AS categories,
+       (SELECT count(*) FROM (SELECT DISTINCT cust_id FROM shares)) AS customers,
+       (SELECT count(DISTINCT cust_id) FROM store_visits) AS visitors,
+       (SELECT count(DISTINCT week) FROM store_visits) AS weeks,
+       (SELECT avg(total_spend) FROM (SELECT DISTINCT cust_id, total_spend FROM shares)) AS mean_total_spend
+"""
+
+# Reference SQL (DuckDB): visit rows and shoppers per week and brand.
+WEEKLY_BRAND_TRAFFIC_SQL = """
+SELECT week, brand, count(*) AS visits, count(DISTINCT cust_id) AS shoppers FROM store_visits GROUP BY week, brand
+"""
+
+# Reference SQL (DuckDB): each brand's share of a week's visit rows.
+WEEKLY_BRAND_TRAFFIC_SHARE_SQL = """
+WITH a AS (SELECT week, brand, count(*) AS visits FROM store_visits GROUP BY week, brand)
+SELECT week, brand, visits, visits / sum(visits) OVER (PARTITION BY week) AS share FROM a
+"""
+
+
+def _violations_sql() -> str:
+    def lst(levels):
+        return ", ".join("'" + v + "'" for v in levels)
+    parts = " UNION ALL ".join(
+        f"SELECT x, '{c}' AS variable, cust_id, {c} AS value FROM store_visits "
+        f"WHERE {c} IS NOT NULL AND {c} NOT IN ({lst(levels)})" for c, levels in DECLARED.items())
+    return parts
+
+
+# Reference SQL (DuckDB): visit rows holding undeclared levels.
+VISIT_LEVEL_VIOLATIONS_SQL = _violations_sql()
