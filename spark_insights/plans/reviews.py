@@ -517,3 +517,67 @@ def review_text_mining_report(spark: SparkSession, data_dir: str, output_dir: st
     model, vocab = fit_topics(counts, "review_id", 15, 2025, 20)
     topic_terms(model, vocab, 5).write.parquet(f"{out}/topics")
     return index.unionByName(spark.createDataFrame([("topics", f"{out}/topics", 15 * 5)], index.schema))
+
+
+# Reference SQL (DuckDB): light cleaning of review text.
+LIGHT_CLEAN_TEXT_SQL = r"""
+SELECT review_id,
+       regexp_replace(regexp_replace(regexp_replace(lower(text), '^\s+|\s+$', '', 'g'), '\pN', '', 'g'),
+                      '<[^>]*>', '', 'g') AS clean_text
+FROM reviews
+"""
+
+# Reference SQL (DuckDB): words per review by trimmed score.
+WORD_COUNT_BY_SCORE_SQL = r"""
+WITH w AS (SELECT regexp_replace(score, '^\s+|\s+$', '', 'g') AS score,
+                  len(regexp_extract_all(text, '[\pL\pM\pN\p{Pc}]+')) AS words
+           FROM reviews WHERE text IS NOT NULL)
+SELECT score, count(*) AS reviews, avg(words) AS mean_words, stddev_samp(words) AS sd_words,
+       quantile_cont(words, 0.25) AS q1, quantile_cont(words, 0.5) AS median, quantile_cont(words, 0.75) AS q3
+FROM w WHERE score IS NOT NULL AND score <> 'NULL' GROUP BY score
+"""
+
+# Reference SQL (DuckDB): reviews within mean + 3 SD words.
+WORD_COUNT_TRIM_SQL = r"""
+WITH w AS (SELECT review_id, CAST(len(regexp_extract_all(text, '[\pL\pM\pN\p{Pc}]+')) AS INTEGER) AS words
+           FROM reviews WHERE text IS NOT NULL),
+b AS (SELECT avg(words) + 3 * stddev_samp(words) AS bound FROM w)
+SELECT review_id, words, bound FROM w, b WHERE words <= bound
+"""
+
+# Reference SQL (DuckDB): histogram of reviews per product (width 5) and per user (width 1).
+REVIEWS_PER_PRODUCT_HISTOGRAM_SQL = r"""
+WITH c AS (SELECT 'product' AS entity, 5 AS w, count(*) AS c FROM reviews GROUP BY product_id
+           UNION ALL
+           SELECT 'user', 1, count(*) FROM reviews WHERE user_id IS NOT NULL AND user_id <> 'NULL' GROUP BY user_id),
+b AS (SELECT entity, w, CAST(floor(c / w) AS BIGINT) AS b FROM c),
+n AS (SELECT entity, b, count(*) AS n FROM b GROUP BY entity, b),
+r AS (SELECT entity, any_value(w) AS w, min(b) AS lo, max(b) AS hi FROM b GROUP BY entity),
+g AS (SELECT entity, w, unnest(range(lo, hi + 1)) AS b FROM r)
+SELECT g.entity, CAST(g.b * g.w AS BIGINT) AS lower, CAST((g.b + 1) * g.w AS BIGINT) AS upper,
+       CAST(coalesce(n.n, 0) AS BIGINT) AS count
+FROM g LEFT JOIN n USING (entity, b)
+"""
+
+# Reference SQL (DuckDB): adjacent word pairs of lightly cleaned text.
+RAW_BIGRAM_FREQUENCIES_SQL = r"""
+WITH c AS (SELECT review_id,
+                  regexp_replace(regexp_replace(regexp_replace(lower(text), '^\s+|\s+$', '', 'g'), '\pN', '', 'g'),
+                                 '<[^>]*>', '', 'g') AS t
+           FROM reviews WHERE text IS NOT NULL),
+w AS (SELECT review_id, regexp_extract_all(t, '[\pL\pM\pN]+(?:''[\pL\pM\pN]+)*') AS words FROM c),
+p AS (SELECT words[i] AS word1, words[i + 1] AS word2 FROM w, range(1, len(words)) r(i))
+SELECT word1, word2, count(*) AS n FROM p GROUP BY word1, word2
+"""
+
+# Reference SQL (DuckDB): review scores of products above vs not above the mean review count.
+POPULARITY_SCORE_COMPARISON_SQL = r"""
+WITH per AS (SELECT product_id, count(*) AS n FROM reviews GROUP BY product_id),
+t AS (SELECT avg(n) AS threshold FROM per),
+r AS (SELECT r.product_id, TRY_CAST(r.score AS DOUBLE) AS s,
+             CASE WHEN per.n > t.threshold THEN 'highly-reviewed' ELSE 'not highly-reviewed' END AS class, t.threshold
+      FROM reviews r JOIN per USING (product_id), t)
+SELECT class, count(DISTINCT product_id) AS products, count(*) AS reviews, count(s) AS scored, avg(s) AS mean_score,
+       stddev_samp(s) AS sd_score, median(s) AS median_score, any_value(threshold) AS threshold
+FROM r GROUP BY class
+"""
