@@ -31,7 +31,7 @@ from spark_insights.operators.ordering import rank_rows
 from spark_insights.operators.quantiles import box_outliers, box_stats, describe, quantiles
 from spark_insights.operators.rows import facet_predicate, filter_date_range
 from spark_insights.operators.sampling import sample_exact
-from spark_insights.session import scratch_path
+from spark_insights.session import materialize, scratch_path
 from spark_insights.sources.tables import read_table
 
 BUYER_ATTRIBUTES = ("segment", "city", "state", "postal_code", "region")
@@ -353,13 +353,18 @@ def sales_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataF
 
 
 def sales_box_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot statistics of line sales per trimmed category."""
-    return box_stats(line_sales(spark, data_dir), "sales", ["category"])
+    """Box-plot statistics of line sales per trimmed category.
+
+    Quartiles, whiskers and outlier counts are separate passes over the deduplicated
+    values, so those are stored once instead of re-running the deduplicating shuffle.
+    """
+    values = materialize(line_sales(spark, data_dir).select("category", "sales"))
+    return box_stats(values, "sales", ["category"])
 
 
 def sales_outliers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose sales lie beyond their category's whiskers."""
-    out = box_outliers(line_sales(spark, data_dir), "sales", ["category"])
+    out = box_outliers(materialize(line_sales(spark, data_dir)), "sales", ["category"])
     return out.select("row_id", "order_id", "category", "sales", "lower", "upper")
 
 
@@ -386,7 +391,7 @@ def line_measures_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     long = lines.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("variable"), F.col(m).cast("double").alias("x")) for m in measures])).alias("v")).select(
         "v.variable", "v.x")
-    return describe(long, "x", ["variable"])
+    return describe(materialize(long), "x", ["variable"])
 
 
 def sales_profit_scatter(spark: SparkSession, data_dir: str, max_rows: int | None = None, seed: int = 22) -> DataFrame:

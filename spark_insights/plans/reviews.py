@@ -290,7 +290,7 @@ def light_words(r: DataFrame) -> DataFrame:
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every cleaned token, ranked (ties share a rank)."""
-    freq = T.frequencies(heavy_tokens(spark, data_dir))
+    freq = materialize(T.frequencies(heavy_tokens(spark, data_dir)))
     return competition_rank(freq, "n").select("token", "n", "rank")
 
 
@@ -307,7 +307,7 @@ def top_terms_by_score_class(spark: SparkSession, data_dir: str, n: int = 25) ->
     """The most frequent cleaned tokens in low- and high-score reviews, ties kept."""
     r = classed_reviews(spark, data_dir)
     toks = heavy_tokens(spark, data_dir, r.select("review_id", "text")).join(r.select("review_id", "class"), "review_id")
-    freq = T.frequencies(toks, "token", ["class"])
+    freq = materialize(T.frequencies(toks, "token", ["class"]))
     return competition_rank(freq, "n", ["class"]).where(F.col("rank") <= n).select("class", "token", "n", "rank")
 
 
@@ -337,13 +337,14 @@ def top_bigrams_by_score_class(spark: SparkSession, data_dir: str, n: int = 25)
     """The most frequent cleaned bigrams in low- and high-score reviews, ties kept."""
     r = classed_reviews(spark, data_dir)
     pairs = bigrams_frame(spark, data_dir, r.select("review_id", "text")).join(r.select("review_id", "class"), "review_id")
-    freq = pairs.groupBy("class", F.concat_ws(" ", "word1", "word2").alias("bigram")).agg(F.count(F.lit(1)).alias("n"))
+    freq = materialize(pairs.groupBy("class", F.concat_ws(" ", "word1", "word2").alias("bigram")).agg(
+        F.count(F.lit(1)).alias("n")))
     return competition_rank(freq, "n", ["class"]).where(F.col("rank") <= n).select("class", "bigram", "n", "rank")
 
 
 def word_cloud_weights(spark: SparkSession, data_dir: str, min_freq: int = 500) -> DataFrame:
     """Tokens used at least ``min_freq`` times, weighted by count over the top count."""
-    freq = T.frequencies(heavy_tokens(spark, data_dir))
+    freq = materialize(T.frequencies(heavy_tokens(spark, data_dir)))
     top = freq.agg(F.max("n").alias("__max"))
     return attach_scalars(freq.where(F.col("n") >= min_freq), top).select(
         "token", "n", (F.col("n") / F.col("__max")).alias("weight"))
@@ -366,7 +367,7 @@ def document_term_table(spark: SparkSession, data_dir: str, terms: list[str] | N
     The term list bounds the output width; it is fixed before the pivot so Spark does not
     run a discovery pass.
     """
-    counts = term_counts(spark, data_dir)
+    counts = materialize(term_counts(spark, data_dir))
     if terms is None:
         tot = counts.groupBy("term").agg(F.sum("n").alias("__t"))
         terms = [r[0] for r in tot.orderBy(F.desc("__t"), "term").limit(top).collect()]
@@ -379,7 +380,7 @@ def document_term_table(spark: SparkSession, data_dir: str, terms: list[str] | N
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf, idf (natural log, unsmoothed) and tf-idf per review and cleaned word."""
-    return T.tf_idf(term_counts(spark, data_dir), "review_id")
+    return T.tf_idf(materialize(term_counts(spark, data_dir)), "review_id")
 
 
 def class_reviews(spark: SparkSession, data_dir: str, cls: str) -> DataFrame:
@@ -402,7 +403,7 @@ def frequent_terms(spark: SparkSession, data_dir: str, cls: str = "all", min_cou
 def term_associations(spark: SparkSession, data_dir: str, target: str = "find", min_corr: float = 0.15,
                       cls: str = "all") -> DataFrame:
     """Words whose per-review counts correlate with ``target``'s counts at ``min_corr`` or more."""
-    counts = term_counts(spark, data_dir, class_reviews(spark, data_dir, cls))
+    counts = materialize(term_counts(spark, data_dir, class_reviews(spark, data_dir, cls)))
     return T.term_associations(counts, "review_id", target, min_corr)
 
 
@@ -477,9 +478,9 @@ def sentiment_length_trend(spark: SparkSession, data_dir: str, points: int = 80,
 def cleaning_sensitivity(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """Top words with heavy cleaning beside the top words with light cleaning only."""
     r = reviews(spark, data_dir)
-    heavy = competition_rank(T.frequencies(heavy_tokens(spark, data_dir, r)), "n").where(F.col("rank") <= n).select(
+    heavy = competition_rank(materialize(T.frequencies(heavy_tokens(spark, data_dir, r))), "n").where(F.col("rank") <= n).select(
         F.col("token").alias("word"), F.col("n").alias("heavy_n"), F.col("rank").alias("heavy_rank"))
-    light = competition_rank(T.frequencies(light_words(r), "word"), "n").where(F.col("rank") <= n).select(
+    light = competition_rank(materialize(T.frequencies(light_words(r), "word")), "n").where(F.col("rank") <= n).select(
         "word", F.col("n").alias("light_n"), F.col("rank").alias("light_rank"))
     return heavy.join(light, "word", "full").select("word", "heavy_n", "heavy_rank", "light_n", "light_rank")
 
