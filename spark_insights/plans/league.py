@@ -28,7 +28,8 @@ def team_name(col: str) -> F.Column:
 
 
 def attendance_frame(matches: DataFrame, exclude: Sequence[str] = EXCLUDED_SEASONS) -> DataFrame:
-    m = matches.dropDuplicates(["match_id"]).where(F.col("tier") == 1)
+    # Rows sharing a match_id are identical copies, so a hash distinct removes them.
+    m = matches.distinct().where(F.col("tier") == 1)
     if exclude:
         m = m.where(~F.col("season").isin(list(exclude)))
     return m.groupBy("division", "season", team_name("home_team_name").alias("team")).agg(
@@ -42,7 +43,8 @@ def team_season_attendance(spark: SparkSession, data_dir: str, exclude: Sequence
 
 
 def top_tier_standings(standings: DataFrame) -> DataFrame:
-    return standings.dropDuplicates(["division", "season", "team_id", "tier"]).where(F.col("tier") == 1).withColumn(
+    # Rows sharing (division, season, team_id, tier) are identical copies.
+    return standings.distinct().where(F.col("tier") == 1).withColumn(
         "team", team_name("team_name"))
 
 

@@ -47,8 +47,16 @@ LINE_MODEL_COLUMNS = (
 # --------------------------------------------------------------------------- cleaned views
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``row_id``; rows sharing a row id are identical copies."""
-    return lines.dropDuplicates(["row_id"])
+    """One row per ``row_id``; rows sharing a row id are identical copies.
+
+    Because copies are identical in every column, a plain ``distinct`` over a projection
+    that keeps ``row_id`` gives the same rows as deduplicating by ``row_id``, and it plans
+    as a hash aggregate; deduplicating by one key with string columns carried along
+    would plan as a sort aggregate, sorting every line on both sides of the shuffle.
+    """
+    if "row_id" not in lines.columns:
+        raise ValueError("distinct_lines needs the row_id column")
+    return lines.distinct()
 
 
 def returned_order_ids(returns: DataFrame) -> DataFrame:
