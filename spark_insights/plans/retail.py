@@ -791,3 +791,48 @@ SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * w AS lower, lo + g.bin
        CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM s, range(1, 31) g(bin) LEFT JOIN c ON c.bin = g.bin
 """
+
+
+# --------------------------------------------------------------------------- added reports
+
+def monthly_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-level return rate per month of order date.
+
+    An order counts once in each month in which it has lines with a parsed order date;
+    returned orders are those whose trimmed id appears in the returns table.
+    """
+    lines, _, returns = load(spark, data_dir)
+    pairs = lines.select(month_start(parse_mdy("order_date")).alias("month"),
+                         strip_space("order_id").alias("order_key")).where(F.col("month").isNotNull()).distinct()
+    flagged = flag_matches(pairs, F.col("order_key"), returned_order_ids(returns), "returned")
+    return flagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("returned").cast("long").alias("returned_orders")).withColumn(
+        "return_rate", F.col("returned_orders") / F.col("orders"))
+
+
+def ship_delay_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to shipment per trimmed ship mode, with lines shipped before their order.
+
+    Over distinct lines with both dates parsed: lines, mean and median delay in days, and
+    early_lines, the lines whose ship date precedes the order date (a data-quality signal).
+    """
+    lines = distinct_lines(read_table(spark, data_dir, "order_lines").select(
+        "row_id", "ship_mode", "order_date", "ship_date"))
+    d = lines.select(strip_space("ship_mode").alias("ship_mode"),
+                     F.datediff(parse_mdy("ship_date"), parse_mdy("order_date")).alias("delay")).where(
+        F.col("delay").isNotNull())
+    agg = d.groupBy("ship_mode").agg(F.count(F.lit(1)).alias("lines"), F.avg("delay").alias("mean_delay"),
+                                     F.count(F.when(F.col("delay") < 0, 1)).alias("early_lines"))
+    med = quantiles(d, "delay", ["ship_mode"], [0.5], ["median_delay"], with_n=False)
+    return agg.join(med, agg["ship_mode"].eqNullSafe(med["ship_mode"]), "left").select(
+        agg["ship_mode"], "lines", "mean_delay", "median_delay", "early_lines")
+
+
+# Reference SQL (DuckDB): order-level return rate per order month.
+MONTHLY_RETURN_RATE_SQL = f"""
+WITH pairs AS (SELECT DISTINCT date_trunc('month', {_mdy_sql('order_date')})::DATE AS month,
+                      {_trim_sql('order_id')} AS k FROM order_lines),
+ret AS (SELECT DISTINCT {_trim_sql('order_id')} AS k FROM returned_orders)
+SELECT month, count(*) AS orders, CAST(count(r.k) AS BIGINT) AS returned_orders, count(r.k) / count(*) AS return_rate
+FROM pairs p LEFT JOIN ret r USING (k) WHERE month IS NOT NULL GROUP BY month
+"""

@@ -40,3 +40,11 @@ def read_text_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
         line = F.decode(F.encode(line, "ISO-8859-1"), encoding)
     out = raw.select(F.col("_metadata.file_path").alias("file"), F.regexp_replace(line, r"(?U)^\s+|\s+$", "").alias("line"))
     return out.where(F.col("line") != "")
+
+
+def load_lexicon(spark: SparkSession, path: str, name: str | None = None, list_col: str = "list") -> DataFrame:
+    """A word list from Parquet or headed CSV, optionally only the rows of one named list."""
+    df = read_csv_table(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    if name is not None:
+        df = df.where(F.col(list_col) == F.lit(name))
+    return df

@@ -129,3 +129,16 @@ def test_histogram_bins(spark):
         (1, 0.0, 2.5, 2), (2, 2.5, 5.0, 1), (3, 5.0, 7.5, 0), (4, 7.5, 10.0, 1)]
     same = histogram(spark.createDataFrame([(3.0,), (3.0,)], "x double"), "x", 4).collect()
     assert [(r.bin, r.lower, r.upper, r["count"]) for r in same] == [(1, 3.0, 3.0, 2)]
+
+
+def test_ship_delay(spark):
+    lines, _, _ = _frames(spark, [], [], [])
+    rows = [(1, "A", "1/1/16", "1/4/16"), (2, "A", "1/1/16", "1/2/16"), (3, "B", "1/5/16", "1/1/16"),
+            (4, "A", "bad", "1/1/16"), (4, "A", "bad", "1/1/16")]
+    df = spark.createDataFrame([(r, "O", od, sd, " Std ", "C", "P", "X", "S", "N", 1.0, 1, 0.0, 0.0) for r, _, od, sd in rows],
+                               lines.schema)
+    import tempfile, os
+    d = tempfile.mkdtemp(prefix="ship-", dir="/tmp")
+    df.write.parquet(os.path.join(d, "order_lines.parquet"))
+    out = retail.ship_delay_by_mode(spark, d).collect()
+    assert [(r.ship_mode, r.lines, r.mean_delay, r.median_delay, r.early_lines) for r in out] == [("Std", 3, 0.0, 1.0, 1)]

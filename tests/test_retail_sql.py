@@ -15,6 +15,7 @@ CASES = [
     ("MONTHLY_CATEGORY_SALES_SQL", retail.monthly_category_sales, ["month", "category"]),
     ("RETURN_RATE_DRILLDOWN_SQL", retail.return_rate_drilldown, ["sub_category"]),
     ("SALES_HISTOGRAM_SQL", retail.sales_histogram, ["bin"]),
+    ("MONTHLY_RETURN_RATE_SQL", retail.monthly_return_rate, ["month"]),
 ]
 
 
