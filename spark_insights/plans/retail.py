@@ -836,3 +836,54 @@ ret AS (SELECT DISTINCT {_trim_sql('order_id')} AS k FROM returned_orders)
 SELECT month, count(*) AS orders, CAST(count(r.k) AS BIGINT) AS returned_orders, count(r.k) / count(*) AS return_rate
 FROM pairs p LEFT JOIN ret r USING (k) WHERE month IS NOT NULL GROUP BY month
 """
+
+
+def describe_sql(base: str, group: str) -> str:
+    """Reference SQL (DuckDB) for the descriptive statistics of ``base(<group>, x)``, per group."""
+    return f"""
+WITH base AS ({base}),
+b AS (SELECT {group} AS g, x FROM base WHERE x IS NOT NULL),
+s1 AS (SELECT g, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS sd, median(x) AS med, min(x) AS mn, max(x) AS mx
+       FROM b GROUP BY g),
+s2 AS (SELECT b.g, avg(power(x - mean, 2)) AS m2, avg(power(x - mean, 3)) AS m3, avg(power(x - mean, 4)) AS m4,
+              median(abs(x - med)) AS mad0 FROM b JOIN s1 USING (g) GROUP BY b.g),
+o AS (SELECT g, x, row_number() OVER (PARTITION BY g ORDER BY x) AS rn, count(*) OVER (PARTITION BY g) AS n FROM b),
+tr AS (SELECT g, avg(x) AS trimmed FROM o WHERE rn > floor(0.1 * n) AND rn <= n - floor(0.1 * n) GROUP BY g)
+SELECT g AS {group}, n, mean, sd, med AS median, trimmed, 1.4826 * mad0 AS mad, mn AS min, mx AS max, mx - mn AS range,
+       CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) * power((n - 1) / n, 1.5) END AS skew,
+       CASE WHEN m2 > 0 THEN m4 / (m2 * m2) * power((n - 1) / n, 2) - 3 END AS kurtosis,
+       sd / sqrt(n) AS se
+FROM s1 JOIN s2 USING (g) JOIN tr USING (g)
+"""
+
+
+def box_sql(base: str, group: str) -> str:
+    """Reference SQL (DuckDB) for box statistics of ``base(<group>, x)``, per group."""
+    return f"""
+WITH base AS ({base}),
+b AS (SELECT {group} AS g, x FROM base WHERE x IS NOT NULL),
+q AS (SELECT g, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM b GROUP BY g),
+w AS (SELECT b.g, min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lo, max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS hi
+      FROM b JOIN q USING (g) GROUP BY b.g),
+f AS (SELECT q.*, least(lo, q1) AS lower, greatest(hi, q3) AS upper FROM q JOIN w USING (g)),
+c AS (SELECT b.g, count(*) FILTER (WHERE x < lower OR x > upper) AS outliers FROM b JOIN f USING (g) GROUP BY b.g)
+SELECT g AS {group}, n, q1, median, q3, lower, upper, outliers FROM f JOIN c USING (g)
+"""
+
+
+_DISTINCT_LINES_SQL = "SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id) = 1"
+
+
+def _nan_null(c: str) -> str:
+    return f"CASE WHEN CAST({c} AS VARCHAR) = 'nan' THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+# Reference SQL (DuckDB): descriptive statistics of the line measures.
+LINE_MEASURES_DESCRIBE_SQL = describe_sql(" UNION ALL ".join(
+    f"SELECT '{m}' AS variable, {_nan_null(m)} AS x FROM ({_DISTINCT_LINES_SQL})"
+    for m in ("sales", "quantity", "discount", "profit")), "variable")
+
+# Reference SQL (DuckDB): box statistics of line sales per trimmed category.
+SALES_BOX_BY_CATEGORY_SQL = box_sql(
+    f"SELECT {_trim_sql('category')} AS category, {_nan_null('sales')} AS x FROM ({_DISTINCT_LINES_SQL})", "category")

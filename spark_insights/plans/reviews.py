@@ -582,3 +582,14 @@ SELECT class, count(DISTINCT product_id) AS products, count(*) AS reviews, count
        stddev_samp(s) AS sd_score, median(s) AS median_score, any_value(threshold) AS threshold
 FROM r GROUP BY class
 """
+
+
+def _activity_sql() -> str:
+    from spark_insights.plans.retail import describe_sql
+    return describe_sql("SELECT 'product' AS entity, CAST(count(*) AS DOUBLE) AS x FROM reviews GROUP BY product_id "
+                        "UNION ALL SELECT 'user', CAST(count(*) AS DOUBLE) FROM reviews "
+                        "WHERE user_id IS NOT NULL AND user_id <> 'NULL' GROUP BY user_id", "entity")
+
+
+# Reference SQL (DuckDB): distribution of reviews per product and per reviewer.
+REVIEW_ACTIVITY_STATS_SQL = _activity_sql()

@@ -16,6 +16,8 @@ CASES = [
     ("RETURN_RATE_DRILLDOWN_SQL", retail.return_rate_drilldown, ["sub_category"]),
     ("SALES_HISTOGRAM_SQL", retail.sales_histogram, ["bin"]),
     ("MONTHLY_RETURN_RATE_SQL", retail.monthly_return_rate, ["month"]),
+    ("LINE_MEASURES_DESCRIBE_SQL", retail.line_measures_describe, ["variable"]),
+    ("SALES_BOX_BY_CATEGORY_SQL", retail.sales_box_by_category, ["category"]),
 ]
 
 

@@ -10,6 +10,7 @@ CASES = [
     ("REVIEWS_PER_PRODUCT_HISTOGRAM_SQL", reviews.reviews_per_product_histogram, ["entity", "lower"]),
     ("RAW_BIGRAM_FREQUENCIES_SQL", reviews.raw_bigram_frequencies, ["word1", "word2"]),
     ("POPULARITY_SCORE_COMPARISON_SQL", reviews.popularity_score_comparison, ["class"]),
+    ("REVIEW_ACTIVITY_STATS_SQL", reviews.review_activity_stats, ["entity"]),
 ]
 
 
