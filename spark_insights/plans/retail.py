@@ -887,3 +887,47 @@ LINE_MEASURES_DESCRIBE_SQL = describe_sql(" UNION ALL ".join(
 # Reference SQL (DuckDB): box statistics of line sales per trimmed category.
 SALES_BOX_BY_CATEGORY_SQL = box_sql(
     f"SELECT {_trim_sql('category')} AS category, {_nan_null('sales')} AS x FROM ({_DISTINCT_LINES_SQL})", "category")
+
+
+# Reference SQL (DuckDB): monthly sales tagged with their year's October-December span.
+HOLIDAY_SEASON_MONTHS_SQL = f"""
+WITH m AS ({MONTHLY_SALES_SQL})
+SELECT month, sales, CAST(year(month) AS INTEGER) AS year, make_date(year(month), 10, 1) AS span_start,
+       make_date(year(month), 12, 31) AS span_end, month(month) >= 10 AS in_span
+FROM m
+"""
+
+# Reference SQL (DuckDB): the dashboard's filter options and date bounds.
+DASHBOARD_FILTER_DOMAINS_SQL = LINE_MODEL_CTE_SQL + """
+SELECT DISTINCT 'segment' AS facet, segment AS value, NULL::DATE AS min_date, NULL::DATE AS max_date
+FROM model WHERE segment IS NOT NULL
+UNION ALL SELECT DISTINCT 'region', region, NULL::DATE, NULL::DATE FROM model WHERE region IS NOT NULL
+UNION ALL SELECT DISTINCT 'category', category, NULL::DATE, NULL::DATE FROM model WHERE category IS NOT NULL
+UNION ALL SELECT 'order_date', NULL, min(order_date), max(order_date) FROM model
+"""
+
+# Reference SQL (DuckDB): key and join checks.
+RETAIL_INTEGRITY_REPORT_SQL = f"""
+WITH l AS ({_DISTINCT_LINES_SQL}),
+k AS (SELECT customer_id, count(*) AS k FROM buyers GROUP BY customer_id),
+ret AS (SELECT DISTINCT {_trim_sql('order_id')} AS r FROM returned_orders)
+SELECT (SELECT count(*) FROM l) AS lines,
+       (SELECT count(DISTINCT customer_id) FROM l) AS line_customers,
+       (SELECT count(DISTINCT order_id) FROM l) AS orders,
+       (SELECT count(*) FROM buyers) AS buyer_rows,
+       (SELECT count(DISTINCT customer_id) FROM buyers) AS buyer_customers,
+       (SELECT count(*) FROM k WHERE k > 1) AS repeated_buyers,
+       (SELECT count(*) FROM l LEFT JOIN k USING (customer_id) WHERE k.k IS NULL) AS orphan_lines,
+       (SELECT CAST(sum(coalesce(k.k, 1)) AS BIGINT) FROM l LEFT JOIN k USING (customer_id)) AS joined_rows,
+       (SELECT count(*) FROM ret) AS return_ids,
+       (SELECT count(*) FROM ret WHERE r NOT IN (SELECT {_trim_sql('order_id')} FROM l)) AS unmatched_returns
+"""
+
+# Reference SQL (DuckDB): lines beyond their category's whiskers.
+SALES_OUTLIERS_BY_CATEGORY_SQL = f"""
+WITH f AS ({box_sql(f"SELECT {_trim_sql('category')} AS category, {_nan_null('sales')} AS x FROM ({_DISTINCT_LINES_SQL})",
+                    "category")}),
+l AS (SELECT row_id, order_id, {_trim_sql('category')} AS category, {_nan_null('sales')} AS sales FROM ({_DISTINCT_LINES_SQL}))
+SELECT l.row_id, l.order_id, l.category, l.sales, f.lower, f.upper FROM l JOIN f USING (category)
+WHERE l.sales < f.lower OR l.sales > f.upper
+"""

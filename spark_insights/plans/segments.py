@@ -377,3 +377,22 @@ def _violations_sql() -> str:
 
 # Reference SQL (DuckDB): visit rows holding undeclared levels.
 VISIT_LEVEL_VIOLATIONS_SQL = _violations_sql()
+
+
+def _versions_sql() -> str:
+    def lst(levels):
+        return ", ".join("'" + v + "'" for v in levels)
+    cols = []
+    for c in VERSION_COLUMNS:
+        if c in DECLARED:
+            cols.append(f"CASE WHEN {c} IN ({lst(DECLARED[c])}) THEN {c} END AS {c}")
+        else:
+            cols.append(c)
+    ranks = ", ".join(f"CAST(list_position([{lst(levels)}], {c}) AS INTEGER) AS {name}" for c, levels, name in (
+        ("income_level", INCOME_LEVELS, "income_rank"), ("age_bins", AGE_LEVELS, "age_rank"),
+        ("educ", EDUC_LEVELS, "educ_rank")))
+    return f"WITH d AS (SELECT DISTINCT {', '.join(cols)} FROM store_visits) SELECT *, {ranks} FROM d"
+
+
+# Reference SQL (DuckDB): one row per customer version with declared level ranks.
+CUSTOMER_VERSIONS_SQL = _versions_sql()

@@ -13,6 +13,7 @@ CASES = [
     (segments, "WEEKLY_BRAND_TRAFFIC_SQL", segments.weekly_brand_traffic, ["week", "brand"]),
     (segments, "WEEKLY_BRAND_TRAFFIC_SHARE_SQL", segments.weekly_brand_traffic_share, ["week", "brand"]),
     (segments, "VISIT_LEVEL_VIOLATIONS_SQL", segments.visit_level_violations, ["x", "variable"]),
+    (segments, "CUSTOMER_VERSIONS_SQL", segments.customer_versions, list(segments.VERSION_COLUMNS)),
     (league, "TEAM_SEASON_ATTENDANCE_SQL", league.team_season_attendance, ["division", "season", "team"]),
     (league, "SEASON_STANDINGS_SQL", league.season_standings, ["division", "season", "team_id"]),
 ]

@@ -18,6 +18,10 @@ CASES = [
     ("MONTHLY_RETURN_RATE_SQL", retail.monthly_return_rate, ["month"]),
     ("LINE_MEASURES_DESCRIBE_SQL", retail.line_measures_describe, ["variable"]),
     ("SALES_BOX_BY_CATEGORY_SQL", retail.sales_box_by_category, ["category"]),
+    ("HOLIDAY_SEASON_MONTHS_SQL", retail.holiday_season_months, ["month"]),
+    ("DASHBOARD_FILTER_DOMAINS_SQL", retail.dashboard_filter_domains, ["facet", "value"]),
+    ("RETAIL_INTEGRITY_REPORT_SQL", retail.retail_integrity_report, ["lines"]),
+    ("SALES_OUTLIERS_BY_CATEGORY_SQL", retail.sales_outliers_by_category, ["row_id"]),
 ]
 
 
