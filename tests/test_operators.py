@@ -92,3 +92,13 @@ def test_string_helpers(spark):
 def test_date_range_includes_end_day(spark):
     df = spark.createDataFrame([(dt.date(2016, 1, 1),), (dt.date(2016, 1, 31),), (dt.date(2016, 2, 1),), (None,)], "d date")
     assert P.filter_date_range(df, "d", "2016-01-01", "2016-01-31").count() == 2
+
+
+def test_skim_top_counts(spark):
+    from spark_insights.operators.profile import skim
+    rows = [("a",)] * 5 + [("b",)] * 3 + [("c",)] * 3 + [("d",)] + [(None,), ("",), ("  ",)]
+    df = spark.createDataFrame(rows, "s string").withColumn("x", F.lit(1.0))
+    out = {r.column: r for r in skim(df, top=2).collect()}
+    assert out["s"].top_counts == "a: 5, b: 3"
+    assert (out["s"].missing, out["s"].empty, out["s"].whitespace, out["s"].n_unique) == (1, 1, 1, 6)
+    assert out["x"].hist[0] == 15 and out["x"].p50 == 1.0
