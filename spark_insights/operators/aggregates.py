@@ -95,3 +95,30 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     left = df.withColumn("__scalar_key", F.lit(1))
     right = F.broadcast(one_row.withColumn("__scalar_key", F.lit(1)))
     return left.join(right, "__scalar_key", "left").drop("__scalar_key")
+
+
+def summary_table(df: DataFrame, value: str, by: Sequence[str], digits: int = 2) -> DataFrame:
+    """Mean, SD and a '[min-max]' label per group; numbers in the label use ``digits`` decimals, half up."""
+    fmt = f"%.{digits}f"
+    agg = df.groupBy(*by).agg(F.count(F.col(value)).alias("n"), F.avg(value).alias("mean"),
+                              F.stddev_samp(value).alias("sd"), F.min(value).alias("min"), F.max(value).alias("max"))
+    label = F.concat(F.lit("["), F.format_string(fmt, "min"), F.lit("-"), F.format_string(fmt, "max"), F.lit("]"))
+    return agg.withColumn("range", label)
+
+
+def composition_shares(df: DataFrame, id_col: str, cols: Sequence[str], names_to: str = "category",
+                       prefix: str | None = None) -> DataFrame:
+    """Per entity: each column's summed value, the entity total and the column's share of it.
+
+    Rows of an entity are summed first (nulls and NaN ignored, 0 when none remain); the
+    share is null when the total is 0. Long output: one row per (entity, column).
+    """
+    def clean(c: str):
+        return F.when(~F.isnan(F.col(c)), F.col(c))
+    long = df.select(id_col, F.explode(F.array(*[
+        F.struct(F.lit(c[len(prefix):] if prefix and c.startswith(prefix) else c).alias(names_to), clean(c).alias("__v"))
+        for c in cols])).alias("__s")).select(id_col, f"__s.{names_to}", "__s.__v")
+    spend = long.groupBy(id_col, names_to).agg(F.coalesce(F.sum("__v"), F.lit(0.0)).alias("value"))
+    totals = spend.groupBy(id_col).agg(F.sum("value").alias("total"))
+    out = spend.join(totals, id_col)
+    return out.withColumn("share", F.when(F.col("total") != 0, F.col("value") / F.col("total")))

@@ -173,3 +173,17 @@ def term_associations(counts: DataFrame, id_col: str, target: str, min_corr: flo
     r = F.when(den > 0, num / den)
     out = joined.select(F.lit(target).alias("target"), term, F.bround(r, digits).alias("corr"))
     return out.where(F.col("corr").isNotNull() & (F.col("corr") >= min_corr))
+
+
+def ngrams(words: DataFrame, id_col: str, n: int = 2, arr: str = "words", sep: str = " ") -> DataFrame:
+    """Runs of ``n`` consecutive words within each document's word array, joined by ``sep``.
+
+    Documents with fewer than ``n`` words give no rows; no n-gram spans two documents.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    count = F.greatest(F.size(arr) - (n - 1), F.lit(0))
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
+                        lambda i: F.array_join(F.slice(F.col(arr), i, n), sep))
+    exploded = words.select(id_col, count.alias("__k"), F.posexplode(grams).alias("pos", "ngram"))
+    return exploded.where(F.col("pos") < F.col("__k")).select(id_col, (F.col("pos") + 1).cast("int").alias("pos"), "ngram")

@@ -102,3 +102,26 @@ def test_skim_top_counts(spark):
     assert out["s"].top_counts == "a: 5, b: 3"
     assert (out["s"].missing, out["s"].empty, out["s"].whitespace, out["s"].n_unique) == (1, 1, 1, 6)
     assert out["x"].hist[0] == 15 and out["x"].p50 == 1.0
+
+
+def test_summary_table_and_shares(spark):
+    from spark_insights.operators.aggregates import composition_shares, summary_table
+    df = spark.createDataFrame([("a", 1.005), ("a", 412.345), ("b", 2.0)], "g string, x double")
+    out = {r.g: r for r in summary_table(df, "x", ["g"]).collect()}
+    assert out["b"].range == "[2.00-2.00]" and out["b"].sd is None
+    wide = spark.createDataFrame([("c1", 1.0, 3.0), ("c1", float("nan"), 0.0), ("c2", 0.0, 0.0)],
+                                 "id string, p_a double, p_b double")
+    shares = {(r.id, r.category): (r.value, r.total, r.share)
+              for r in composition_shares(wide, "id", ["p_a", "p_b"], prefix="p_").collect()}
+    assert shares[("c1", "a")] == (1.0, 4.0, 0.25) and shares[("c2", "b")] == (0.0, 0.0, None)
+
+
+def test_ngrams(spark):
+    from spark_insights.operators.text import ngrams
+    words = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["x"]), (3, [])], "id int, words array<string>")
+    tri = [(r.id, r.pos, r.ngram) for r in ngrams(words, "id", 3).orderBy("id", "pos").collect()]
+    assert tri == [(1, 1, "a b c")]
+    bi = [(r.id, r.ngram) for r in ngrams(words, "id", 2).orderBy("id", "pos").collect()]
+    assert bi == [(1, "a b"), (1, "b c")]
+    uni = ngrams(words, "id", 1).count()
+    assert uni == 4
