@@ -96,3 +96,29 @@ def test_segmentation_on_tables(spark, sf):
     profiles = S.profiles_frame(labels, S.shares_frame(__import__("spark_insights").sources.read_table(spark, sf, "grocery_spend")))
     sums = profiles.groupBy("cluster").agg(F.sum("mean_share").alias("s")).collect()
     assert all(abs(r.s - 1) < 1e-9 for r in sums)
+
+
+def test_topics_recover_planted_vocabularies(spark):
+    from spark_insights.operators.topics import fit_topics, topic_terms
+    # Made-up corpus for the test: two disjoint vocabularies, one per planted topic.
+    a, b = ["apple", "pear", "plum", "fig"], ["bolt", "nut", "screw", "gear"]
+    rows = []
+    for d in range(60):
+        words = a if d % 2 == 0 else b
+        for j, w in enumerate(words):
+            rows.append((d, w, 1 + (d + j) % 3))
+    counts = spark.createDataFrame(rows, "doc long, term string, n long")
+    model, vocab = fit_topics(counts, "doc", k=2, seed=7, max_iter=30)
+    assert vocab == sorted(a + b)
+    matrix = model.topicsMatrix().toArray()
+    assert all(abs(s - 1) < 1e-9 for s in (matrix / matrix.sum(axis=0)).sum(axis=0))
+    terms = topic_terms(model, vocab, top=4).collect()
+    groups = {}
+    for r in terms:
+        groups.setdefault(r.topic, []).append(r)
+    assert sorted(groups) == [1, 2]
+    for rs in groups.values():
+        words = {r.term for r in rs}
+        assert words == set(a) or words == set(b)
+        betas = [r.beta for r in sorted(rs, key=lambda r: r["rank"])]
+        assert betas == sorted(betas, reverse=True)
