@@ -60,19 +60,22 @@ DIRECT_MAX_ROWS = 2_000_000
 
 
 def order_statistics(df: DataFrame, value: str, by: Sequence[str], ranks: DataFrame,
-                     buckets: int = DEFAULT_BUCKETS, direct_max_rows: int | None = None) -> DataFrame:
+                     buckets: int = DEFAULT_BUCKETS, direct_max_rows: int | None = None,
+                     largest: int | None = None) -> DataFrame:
     """Exact k-th smallest values.
 
     ``df`` holds the values (nulls are ignored); ``ranks`` holds ``(*by, r)`` with 1-based
     ranks ``1 <= r <= n`` of the group. Returns ``(*by, r, value)``.
 
-    One small aggregate first finds the largest group. When it has at most
+    One small aggregate first finds the largest group (callers that know it pass
+    ``largest``). When it has at most
     ``direct_max_rows`` values every group is ranked by a window over its distinct values;
     otherwise the sketch-and-bucket path bounds the rows any one task must order.
     """
     by = list(by)
     base = df.select(*by, F.col(value).alias("__x")).where(F.col("__x").isNotNull())
-    largest = base.groupBy(*by).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0] or 0
+    if largest is None:
+        largest = base.groupBy(*by).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0] or 0
     if largest <= (DIRECT_MAX_ROWS if direct_max_rows is None else direct_max_rows):
         return _ranked_values(base, by, ranks.select(*by, "r"), [])
     probs = [i / buckets for i in range(1, buckets)]
@@ -112,7 +115,7 @@ def clean_values(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 
 
 def quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[float],
-              names: Sequence[str] | None = None, with_n: bool = True) -> DataFrame:
+              names: Sequence[str] | None = None, with_n: bool = True, largest: int | None = None) -> DataFrame:
     """Linear-interpolation quantiles (position ``1 + p(n - 1)``) of non-null, non-NaN values.
 
     Returns one row per group with ``n`` and one column per probability.
@@ -124,7 +127,7 @@ def quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[floa
     pos = [F.lit(1.0) + F.lit(float(p)) * (F.col("n") - 1) for p in probs]
     rank_list = F.array_distinct(F.flatten(F.array(*[F.array(F.floor(h), F.ceil(h)) for h in pos])))
     ranks = n.select(*by, F.explode(rank_list).alias("r")).withColumn("r", F.col("r").cast("long"))
-    stats = order_statistics(vals, value, by, ranks)
+    stats = order_statistics(vals, value, by, ranks, largest=largest)
     packed = stats.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("r", "value"))).alias("__m"))
     out = _ns_join(n, packed, by, "left")
     cols = []
@@ -154,7 +157,8 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = (), trim: float = 0.
     h = (F.col("n") + 1) / 2.0
     ranks = moments.select(*by, F.explode(F.array_distinct(F.array(
         F.floor(h).cast("long"), F.ceil(h).cast("long"), k + 1, F.col("n") - k))).alias("r"))
-    stats = order_statistics(vals, value, by, ranks.where(F.col("r") >= 1))
+    largest = moments.agg(F.max("n")).first()[0] or 0
+    stats = order_statistics(vals, value, by, ranks.where(F.col("r") >= 1), largest=largest)
     packed = stats.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("r", "value"))).alias("__m"))
     info = _ns_join(moments.select(*by, "n", k.alias("k"), h.alias("__h")), packed, by)
 
@@ -180,7 +184,7 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = (), trim: float = 0.
     trimmed = trimmed.select(*by, trimmed_mean.alias("trimmed"))
     # MAD: median of absolute deviations from the group median.
     dev = _ns_join(vals, med, by).select(*by, F.abs(x - F.col("median")).alias("__dev"))
-    mad = quantiles(dev, "__dev", by, [0.5], ["__mad"], with_n=False)
+    mad = quantiles(dev, "__dev", by, [0.5], ["__mad"], with_n=False, largest=largest)
     out = _ns_join(_ns_join(_ns_join(moments, med, by, "left"), trimmed, by, "left"), mad, by, "left")
     n = F.col("n").cast("double")
     ratio = (n - 1) / n
