@@ -396,3 +396,67 @@ def _versions_sql() -> str:
 
 # Reference SQL (DuckDB): one row per customer version with declared level ranks.
 CUSTOMER_VERSIONS_SQL = _versions_sql()
+
+
+def _box_by_sql(base: str, groups: list[str]) -> str:
+    """Box statistics of ``base(<groups>, x)`` per group; null group values form groups."""
+    g = ", ".join(groups)
+    on = " AND ".join(f"b.{c} IS NOT DISTINCT FROM q.{c}" for c in groups)
+    on_f = " AND ".join(f"b.{c} IS NOT DISTINCT FROM f.{c}" for c in groups)
+    bg = ", ".join(f"b.{c}" for c in groups)
+    return f"""
+WITH base AS ({base}),
+b AS (SELECT {g}, x FROM base WHERE x IS NOT NULL),
+q AS (SELECT {g}, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM b GROUP BY {g}),
+w AS (SELECT {bg}, min(x) FILTER (WHERE x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lo,
+             max(x) FILTER (WHERE x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS hi FROM b JOIN q ON {on} GROUP BY {bg}),
+f AS (SELECT q.*, least(w.lo, q.q1) AS lower, greatest(w.hi, q.q3) AS upper FROM q JOIN w ON
+      {" AND ".join(f"q.{c} IS NOT DISTINCT FROM w.{c}" for c in groups)}),
+c AS (SELECT {bg}, count(*) FILTER (WHERE x < f.lower OR x > f.upper) AS outliers FROM b JOIN f ON {on_f} GROUP BY {bg})
+SELECT {", ".join(f"f.{c}" for c in groups)}, f.n, f.q1, f.median, f.q3, f.lower, f.upper, c.outliers
+FROM f JOIN c ON {" AND ".join(f"f.{c} IS NOT DISTINCT FROM c.{c}" for c in groups)}
+"""
+
+
+# Reference SQL (DuckDB): box statistics of visits and children per customer version, by brand.
+VISITS_BY_BRAND_BOX_SQL = _box_by_sql(
+    f"WITH v AS ({CUSTOMER_VERSIONS_SQL}) SELECT brand, 'visits' AS variable, CAST(visits AS DOUBLE) AS x FROM v "
+    f"UNION ALL SELECT brand, 'kids', CAST(kids AS DOUBLE) FROM v", ["brand", "variable"])
+
+
+def _spend_by_level_sql() -> str:
+    return _spend_long_sql() + f""", v AS ({CUSTOMER_VERSIONS_SQL}),
+j AS (SELECT v.income_level AS level, t.total_spend AS x
+      FROM v JOIN (SELECT DISTINCT cust_id, total_spend FROM shares) t USING (cust_id)),
+box AS ({_box_by_sql("SELECT * FROM j", ["level"])}),
+m AS (SELECT level, avg(x) AS mean, stddev_samp(x) AS sd FROM j GROUP BY level)
+SELECT box.level, box.n AS customers, m.mean, m.sd, box.q1, box.median, box.q3, box.lower, box.upper
+FROM box JOIN m ON box.level IS NOT DISTINCT FROM m.level
+"""
+
+
+# Reference SQL (DuckDB): total spend per customer version by income level.
+SPEND_BY_DEMOGRAPHIC_SQL = _spend_by_level_sql()
+
+
+def _balance_sql() -> str:
+    cats = " UNION ALL ".join(
+        f"SELECT brand, '{c}' AS variable, {c} AS level FROM v" for c in DEMOGRAPHICS)
+    nums = " UNION ALL ".join(
+        f"SELECT brand, '{c}' AS variable, CASE WHEN CAST({c} AS VARCHAR) = 'nan' THEN NULL ELSE CAST({c} AS DOUBLE) END AS x "
+        f"FROM v" for c in VISIT_NUMERICS)
+    return f"""
+WITH v AS ({CUSTOMER_VERSIONS_SQL}),
+tot AS (SELECT brand, count(*) AS rows FROM v GROUP BY brand),
+c AS (SELECT brand, variable, level, count(*) AS n FROM ({cats}) GROUP BY brand, variable, level),
+nm AS (SELECT brand, variable, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS sd FROM ({nums}) GROUP BY brand, variable)
+SELECT c.brand, c.variable, c.level, c.n, 100.0 * c.n / tot.rows AS pct, NULL::DOUBLE AS mean, NULL::DOUBLE AS sd
+FROM c JOIN tot USING (brand)
+UNION ALL
+SELECT brand, variable, NULL AS level, n, NULL::DOUBLE AS pct, mean, sd FROM nm
+"""
+
+
+# Reference SQL (DuckDB): balance table of customer versions by brand.
+VISIT_DEMOGRAPHICS_BALANCE_SQL = _balance_sql()

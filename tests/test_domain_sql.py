@@ -14,6 +14,9 @@ CASES = [
     (segments, "WEEKLY_BRAND_TRAFFIC_SHARE_SQL", segments.weekly_brand_traffic_share, ["week", "brand"]),
     (segments, "VISIT_LEVEL_VIOLATIONS_SQL", segments.visit_level_violations, ["x", "variable"]),
     (segments, "CUSTOMER_VERSIONS_SQL", segments.customer_versions, list(segments.VERSION_COLUMNS)),
+    (segments, "VISITS_BY_BRAND_BOX_SQL", segments.visits_by_brand_box, ["brand", "variable"]),
+    (segments, "SPEND_BY_DEMOGRAPHIC_SQL", segments.spend_by_demographic, ["level"]),
+    (segments, "VISIT_DEMOGRAPHICS_BALANCE_SQL", segments.visit_demographics_balance, ["brand", "variable", "level"]),
     (league, "TEAM_SEASON_ATTENDANCE_SQL", league.team_season_attendance, ["division", "season", "team"]),
     (league, "SEASON_STANDINGS_SQL", league.season_standings, ["division", "season", "team_id"]),
 ]
