@@ -47,7 +47,3 @@ def unpack_struct(df: DataFrame, col: str, fields: Sequence[str] | None = None)
     """Promote fields of a struct column to top-level columns."""
     names = fields or [f.name for f in df.schema[col].dataType.fields]
     return df.select(*[c for c in df.columns if c != col], *[F.col(f"{col}.{f}").alias(f) for f in names])
-
-
-def array_of(cols: Sequence[str]) -> Column:
-    return F.array(*[F.col(c) for c in cols])
