@@ -122,3 +122,24 @@ def test_topics_recover_planted_vocabularies(spark):
         assert words == set(a) or words == set(b)
         betas = [r.beta for r in sorted(rs, key=lambda r: r["rank"])]
         assert betas == sorted(betas, reverse=True)
+
+
+def test_silhouette_matches_brute_force(spark, planted):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from spark_insights.operators.clustering import fit_kmeans
+    _, points = planted
+    pred = fit_kmeans(points, 4, 3).transform(points)
+    got = ClusteringEvaluator(distanceMeasure="squaredEuclidean").evaluate(pred)
+    pdf = pred.select(vector_to_array("features").alias("v"), "prediction").toPandas()
+    X, lab = np.stack(pdf["v"].values), pdf["prediction"].values
+    d = ((X[:, None, :] - X[None, :, :]) ** 2).sum(axis=2)
+    widths = []
+    for i in range(len(X)):
+        own = lab == lab[i]
+        if own.sum() == 1:
+            widths.append(0.0)
+            continue
+        a = d[i, own].sum() / (own.sum() - 1)
+        b = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
+        widths.append((b - a) / max(a, b))
+    assert got == pytest.approx(np.mean(widths), rel=1e-9)
