@@ -143,3 +143,17 @@ def test_silhouette_matches_brute_force(spark, planted):
         b = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
         widths.append((b - a) / max(a, b))
     assert got == pytest.approx(np.mean(widths), rel=1e-9)
+
+
+def test_principal_axes_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(200, 4)) @ np.array([[3, 0, 0, 0], [1, 2, 0, 0], [0, 0, 1, 0], [0, 0, 0, 0.5]])
+    df = spark.createDataFrame([(f"r{i}", *map(float, row)) for i, row in enumerate(X)], "id string, a double, b double, c double, d double")
+    points = assemble(df, "id", ["a", "b", "c", "d"])
+    axes = principal_axes(points, 4, 2)
+    vals, vecs = np.linalg.eigh(np.cov(X, rowvar=False))
+    order = np.argsort(vals)[::-1]
+    for j, axis in enumerate(axes):
+        ref = vecs[:, order[j]]
+        ref = ref * (1 if ref[np.argmax(np.abs(ref))] > 0 else -1)
+        assert np.allclose(axis, ref, atol=1e-8)
