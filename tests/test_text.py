@@ -80,3 +80,31 @@ def test_queries_on_tables(spark, sf):
     assert top["rank"] == 1 and top.n == wf.agg(F.max("n")).first()[0]
     tt = R.top_terms_by_score_class(spark, sf).groupBy("class").count().collect()
     assert {r["class"] for r in tt} <= {"low", "high"} and all(r["count"] >= 25 for r in tt)
+
+
+def test_associations_and_tf_idf_brute_force(spark, sf):
+    import numpy as np
+    counts = R.term_counts(spark, sf).toPandas()
+    target = counts.groupby("term")["n"].sum().sort_values(ascending=False).index[5]
+    got = {r.term: r.corr for r in T.term_associations(spark.createDataFrame(counts), "review_id", target, 0.1).collect()}
+    dense = counts.pivot_table(index="review_id", columns="term", values="n", fill_value=0)
+    y = dense[target].to_numpy(float)
+    expected = {}
+    for term in dense.columns:
+        if term == target:
+            continue
+        x = dense[term].to_numpy(float)
+        if x.std() == 0:
+            continue
+        r = round(float(np.corrcoef(x, y)[0, 1]), 2)
+        if r >= 0.1:
+            expected[term] = r
+    assert got.keys() == expected.keys()
+    assert all(abs(got[t] - expected[t]) < 1e-9 for t in got)
+    tf = T.tf_idf(spark.createDataFrame(counts), "review_id").toPandas().set_index(["review_id", "term"])
+    totals = counts.groupby("review_id")["n"].transform("sum")
+    dfreq = counts.groupby("term")["review_id"].transform("count")
+    n_docs = counts["review_id"].nunique()
+    ref = counts.assign(tf=counts["n"] / totals, idf=np.log(n_docs / dfreq)).set_index(["review_id", "term"])
+    joined = tf.join(ref[["tf", "idf"]], rsuffix="_ref")
+    assert np.allclose(joined["tf"], joined["tf_ref"]) and np.allclose(joined["idf"], joined["idf_ref"])
