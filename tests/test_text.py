@@ -108,3 +108,29 @@ def test_associations_and_tf_idf_brute_force(spark, sf):
     ref = counts.assign(tf=counts["n"] / totals, idf=np.log(n_docs / dfreq)).set_index(["review_id", "term"])
     joined = tf.join(ref[["tf", "idf"]], rsuffix="_ref")
     assert np.allclose(joined["tf"], joined["tf_ref"]) and np.allclose(joined["idf"], joined["idf_ref"])
+
+
+def test_heavy_tokens_brute_force(spark, sf):
+    import regex
+    r = R.reviews(spark, sf).select("review_id", "text").toPandas()
+    lists = R.read_table(spark, sf, "word_lists").toPandas()
+    contractions = sorted(lists[lists.list == "contraction"][["word", "base"]].itertuples(index=False),
+                          key=lambda wb: (-len(wb[0]), wb[0]))
+    lemma = dict(lists[lists.list == "lemma"][["word", "base"]].itertuples(index=False))
+    stop = set(lists[lists.list == "stop_snowball"]["word"])
+    expected = {}
+    for rid, text in r.itertuples(index=False):
+        if text is None:
+            continue
+        t = regex.sub(r"^\s+|\s+$", "", text.lower())
+        t = regex.sub(r"\p{Nd}", "", t)
+        t = regex.sub(r"<[^>]*>", "", t)
+        for word, base in contractions:
+            t = regex.sub(r"(?<!\p{L})" + regex.escape(word) + r"(?!\p{L})", base, t)
+        t = regex.sub(r"[\p{P}\p{S}]", "", t)
+        for pos, tok in enumerate(regex.findall(r"[\p{L}\p{M}\p{Nd}]+", t), start=1):
+            tok = lemma.get(tok, tok)
+            if tok not in stop:
+                expected[(rid, pos)] = tok
+    got = {(row.review_id, row.pos): row.token for row in R.heavy_clean_tokens(spark, sf).collect()}
+    assert got == expected
