@@ -67,3 +67,36 @@ def test_incremental_parse_matches_batch(spark, sf, tmp_path):
     assert g == e
     again = parse_feed_stream(spark, str(src), out, "review_feed_*.parquet")
     assert sorted(tuple(r) for r in again.collect()) == e
+
+
+def test_parse_feed_brute_force_on_table(spark, sf):
+    import re
+    from spark_insights.sources.tables import read_table
+    feed = read_table(spark, sf, "review_feed").toPandas().sort_values(["feed_file", "line_no"])
+    fields = {"product/productId": "product_id", "review/userId": "user_id", "review/score": "score", "review/text": "text"}
+    expected = []
+    for name, group in feed.groupby("feed_file", sort=True):
+        records, current, last = [], None, None
+        for line in group["line"]:
+            line = re.sub(r"^\s+|\s+$", "", line)
+            if not line:
+                continue
+            m = re.match(r"^((?:product|review)/\w+):\s*(.*)$", line, re.S)
+            if m:
+                if m.group(1) == "product/productId":
+                    current = []
+                    records.append(current)
+                if current is not None:
+                    current.append([m.group(1), m.group(2)])
+                    last = current[-1]
+            elif current is not None and last is not None:
+                last[1] = last[1] + " " + line
+        for no, rec in enumerate(records, start=1):
+            row = {"feed_file": name, "record_no": no}
+            for key, col in fields.items():
+                vals = [v for k, v in rec if k == key]
+                row[col] = None if not vals or vals[0] == "NULL" else vals[0]
+            expected.append(tuple(row[c] for c in ("feed_file", "record_no", "product_id", "user_id", "score", "text")))
+    got = [tuple(r) for r in parse_feed(read_table(spark, sf, "review_feed"), block_lines=50).select(
+        "feed_file", "record_no", "product_id", "user_id", "score", "text").collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
