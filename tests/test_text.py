@@ -134,3 +134,23 @@ def test_heavy_tokens_brute_force(spark, sf):
                 expected[(rid, pos)] = tok
     got = {(row.review_id, row.pos): row.token for row in R.heavy_clean_tokens(spark, sf).collect()}
     assert got == expected
+
+
+def test_cleaning_sensitivity_brute_force(spark, sf):
+    import collections
+    import regex
+    heavy = collections.Counter(r.token for r in R.heavy_clean_tokens(spark, sf).collect())
+    light = collections.Counter()
+    for rid, text in R.reviews(spark, sf).select("review_id", "text").toPandas().itertuples(index=False):
+        if text is None:
+            continue
+        t = regex.sub(r"<[^>]*>", "", regex.sub(r"\p{Nd}", "", regex.sub(r"^\s+|\s+$", "", text.lower())))
+        light.update(regex.findall(r"[\p{L}\p{M}\p{Nd}]+(?:'[\p{L}\p{M}\p{Nd}]+)*", t))
+
+    def top(counter):
+        return {w: (n, 1 + sum(1 for m in counter.values() if m > n)) for w, n in counter.items()
+                if 1 + sum(1 for m in counter.values() if m > n) <= 25}
+    h, li = top(heavy), top(light)
+    expected = {w: (h.get(w, (None, None)) + li.get(w, (None, None))) for w in set(h) | set(li)}
+    got = {r.word: (r.heavy_n, r.heavy_rank, r.light_n, r.light_rank) for r in R.cleaning_sensitivity(spark, sf).collect()}
+    assert got == expected
