@@ -123,3 +123,26 @@ def test_width_histogram_keeps_empty_bins(spark):
     df = spark.createDataFrame([(1,), (2,), (12,)], "c long")
     out = width_histogram(df, "c", 5.0).orderBy("lower").collect()
     assert [(r.lower, r.upper, r["count"]) for r in out] == [(0.0, 5.0, 2), (5.0, 10.0, 0), (10.0, 15.0, 1)]
+
+
+def test_category_density_brute_force(spark, sf):
+    from spark_insights.plans import segments
+    long = segments.spend_long(segments.read_table(spark, sf, "grocery_spend")).toPandas()
+    got = segments.category_spend_density(spark, sf, points=64).toPandas()
+    for cat, g in long.groupby("category"):
+        v = g.spend.to_numpy()
+        m, s = v.mean(), v.std(ddof=1)
+        kept = v[(v > m - s) & (v < m + s)]
+        rows = got[got.category == cat].sort_values("point")
+        if len(kept) < 2:
+            assert rows.empty
+            continue
+        iqr = np.quantile(kept, 0.75) - np.quantile(kept, 0.25)
+        lo = min(kept.std(ddof=1), iqr / 1.34)
+        base = lo if lo > 0 else (max(kept.std(ddof=1), iqr / 1.34) or 1.0)
+        bw = 0.9 * base * len(kept) ** -0.2
+        grid = np.linspace(kept.min() - 3 * bw, kept.max() + 3 * bw, 64)
+        dens = np.exp(-((grid[:, None] - kept[None, :]) / bw) ** 2 / 2).sum(axis=1) / (len(kept) * bw * np.sqrt(2 * np.pi))
+        assert rows.bw.iloc[0] == pytest.approx(bw, rel=1e-9)
+        assert np.allclose(rows.x.to_numpy(), grid, rtol=1e-9, atol=1e-9)
+        assert np.allclose(rows.density.to_numpy(), dens, rtol=1e-6, atol=1e-12)
