@@ -146,3 +146,15 @@ def test_category_density_brute_force(spark, sf):
         assert rows.bw.iloc[0] == pytest.approx(bw, rel=1e-9)
         assert np.allclose(rows.x.to_numpy(), grid, rtol=1e-9, atol=1e-9)
         assert np.allclose(rows.density.to_numpy(), dens, rtol=1e-6, atol=1e-12)
+
+
+def test_sentiment_trend_brute_force(spark, sf):
+    from spark_insights.plans import reviews as R
+    doc = R.afinn_document_sentiment(spark, sf).join(R.word_counts(spark, sf), "review_id").toPandas()
+    x, y = doc.words.to_numpy(float), doc.sentiment.to_numpy(float)
+    out = R.sentiment_length_trend(spark, sf, points=10).toPandas().sort_values("point")
+    grid = np.linspace(x.min(), x.max(), 10)
+    assert np.allclose(out.x.to_numpy(), grid)
+    for g, fit in zip(grid, out.fit):
+        ref = _loess_reference(x, y, g)
+        assert (fit is None or np.isnan(fit)) if ref is None else fit == pytest.approx(ref, rel=1e-6, abs=1e-9)

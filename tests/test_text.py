@@ -154,3 +154,34 @@ def test_cleaning_sensitivity_brute_force(spark, sf):
     expected = {w: (h.get(w, (None, None)) + li.get(w, (None, None))) for w in set(h) | set(li)}
     got = {r.word: (r.heavy_n, r.heavy_rank, r.light_n, r.light_rank) for r in R.cleaning_sensitivity(spark, sf).collect()}
     assert got == expected
+
+
+def test_cleaned_bigrams_brute_force(spark, sf):
+    import collections
+    import regex
+    lists = R.read_table(spark, sf, "word_lists").toPandas()
+    lemma = dict(lists[lists.list == "lemma"][["word", "base"]].itertuples(index=False))
+    stop = set(lists[lists.list == "stop_snowball"]["word"])
+    expected = collections.Counter()
+    for rid, text in R.reviews(spark, sf).select("review_id", "text").toPandas().itertuples(index=False):
+        if text is None:
+            continue
+        t = regex.sub(r"<[^>]*>", "", regex.sub(r"\p{Nd}", "", regex.sub(r"^\s+|\s+$", "", text.lower())))
+        words = regex.findall(r"[\p{L}\p{M}\p{Nd}]+(?:'[\p{L}\p{M}\p{Nd}]+)*", t)
+        for a, b in zip(words, words[1:]):
+            if a not in stop and b not in stop:
+                expected[(lemma.get(a, a), lemma.get(b, b))] += 1
+    got = {(r.word1, r.word2): r.n for r in R.bigram_frequencies(spark, sf).collect()}
+    assert got == dict(expected)
+
+
+def test_ids_and_sample_laws(spark, sf):
+    reviews = R.reviews(spark, sf).toPandas()
+    ids = R.pseudonymize_review_ids(spark, sf).toPandas().merge(reviews[["review_id", "product_id", "user_id"]])
+    assert sorted(ids.product_num.unique()) == list(range(1, reviews.product_id.nunique() + 1))
+    assert ids.groupby("product_id").product_num.nunique().max() == 1
+    assert ids.groupby("product_num").product_id.nunique().max() == 1
+    assert ids[ids.user_id == "NULL"].user_num.isna().all()
+    s1 = sorted(r.review_id for r in R.review_sample(spark, sf, n=500).collect())
+    s2 = sorted(r.review_id for r in R.review_sample(spark, sf, n=500).collect())
+    assert s1 == s2 and len(set(s1)) == 500
