@@ -100,3 +100,26 @@ def test_parse_feed_brute_force_on_table(spark, sf):
     got = [tuple(r) for r in parse_feed(read_table(spark, sf, "review_feed"), block_lines=50).select(
         "feed_file", "record_no", "product_id", "user_id", "score", "text").collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_record_problems_brute_force(spark, sf):
+    from spark_insights.sources.tables import read_table
+    recs = number_records(parse_feed(read_table(spark, sf, "review_feed"))).select(
+        "review_id", "feed_file", "product_id", "user_id", "score", "text").toPandas().sort_values("review_id")
+    expected, seen = set(), set()
+    for r in recs.itertuples(index=False):
+        if r.product_id is None or r.product_id == "":
+            expected.add((r.review_id, "missing_product"))
+        if r.user_id is None or r.user_id in ("", "unknown"):
+            expected.add((r.review_id, "missing_user"))
+        if r.score not in ("1.0", "2.0", "3.0", "4.0", "5.0"):
+            expected.add((r.review_id, "bad_score"))
+        if r.text is None or r.text.strip() == "":
+            expected.add((r.review_id, "missing_text"))
+        key = (r.feed_file, r.product_id, r.user_id, r.score, r.text)
+        if key in seen:
+            expected.add((r.review_id, "repeated"))
+        seen.add(key)
+    got = {(r.review_id, r.problem) for r in record_problems(number_records(parse_feed(
+        read_table(spark, sf, "review_feed")))).collect()}
+    assert got == expected

@@ -142,3 +142,24 @@ def test_ship_delay(spark):
     df.write.parquet(os.path.join(d, "order_lines.parquet"))
     out = retail.ship_delay_by_mode(spark, d).collect()
     assert [(r.ship_mode, r.lines, r.mean_delay, r.median_delay, r.early_lines) for r in out] == [("Std", 3, 0.0, 1.0, 1)]
+
+
+def test_approximate_queries_meet_their_bounds(spark, sf):
+    import numpy as np
+    lines = retail.typed_lines(retail.read_table(spark, sf, "order_lines")).toPandas()
+    approx = {r.month: r for r in retail.approx_monthly_customers(spark, sf).collect()}
+    dated = lines[lines.order_date.notna()].assign(month=lambda d: d.order_date.map(lambda x: x.replace(day=1)))
+    exact = dated.groupby("month").agg(customers=("customer_id", "nunique"), lines=("row_id", "nunique"))
+    within = [abs(approx[m].customers - row.customers) <= 0.05 * row.customers for m, row in exact.iterrows()]
+    assert set(approx) == set(exact.index) and all(approx[m].lines == row.lines for m, row in exact.iterrows())
+    assert sum(within) >= 0.95 * len(within) and all(r.customers >= 1 for r in approx.values())
+    quart = {r.category: r for r in retail.approx_sales_quartiles(spark, sf).collect()}
+    for cat, g in lines[lines.sales.notna()].groupby("category"):
+        v = np.sort(g.sales.to_numpy())
+        n = len(v)
+        assert quart[cat].n == n
+        for p, q in ((0.25, quart[cat].q1), (0.5, quart[cat].median), (0.75, quart[cat].q3)):
+            assert q in set(v)
+            ranks = np.flatnonzero(v == q) + 1
+            target = p * n
+            assert np.min(np.abs(ranks - target)) <= 0.01 * n + 1
