@@ -157,3 +157,11 @@ def test_principal_axes_match_numpy(spark):
         ref = vecs[:, order[j]]
         ref = ref * (1 if ref[np.argmax(np.abs(ref))] > 0 else -1)
         assert np.allclose(axis, ref, atol=1e-8)
+
+
+def test_heatmap_law(spark, sf):
+    labels = S.kmeans_segments(spark, sf, starts=2)
+    shares = S.shares_frame(__import__("spark_insights").sources.read_table(spark, sf, "grocery_spend"))
+    heat = S.heatmap_frame(S.profiles_frame(labels, shares)).toPandas()
+    for _, g in heat.dropna().groupby("category"):
+        assert abs(g.value.mean()) < 1e-9 and abs(g.value.std(ddof=1) - 1) < 1e-9
