@@ -158,3 +158,22 @@ def test_sentiment_trend_brute_force(spark, sf):
     for g, fit in zip(grid, out.fit):
         ref = _loess_reference(x, y, g)
         assert (fit is None or np.isnan(fit)) if ref is None else fit == pytest.approx(ref, rel=1e-6, abs=1e-9)
+
+
+def test_violin_brute_force(spark, sf):
+    from spark_insights.plans import segments
+    versions = segments.customer_versions(spark, sf).toPandas()
+    got = segments.visits_violin_by_brand(spark, sf, points=32).toPandas()
+    for brand, g in versions.groupby("brand"):
+        v = g.visits.dropna().to_numpy(float)
+        rows = got[got.brand == brand].sort_values("point")
+        if len(v) < 2:
+            assert rows.empty
+            continue
+        iqr = np.quantile(v, 0.75) - np.quantile(v, 0.25)
+        lo = min(v.std(ddof=1), iqr / 1.34)
+        base = lo if lo > 0 else (max(v.std(ddof=1), iqr / 1.34) or 1.0)
+        bw = 0.9 * base * len(v) ** -0.2
+        grid = np.linspace(v.min(), v.max(), 32) if v.max() > v.min() else np.array([v.min()])
+        dens = np.exp(-((grid[:, None] - v[None, :]) / bw) ** 2 / 2).sum(axis=1) / (len(v) * bw * np.sqrt(2 * np.pi))
+        assert np.allclose(rows.x.to_numpy(), grid) and np.allclose(rows.density.to_numpy(), dens, rtol=1e-6)

@@ -185,3 +185,22 @@ def test_ids_and_sample_laws(spark, sf):
     s1 = sorted(r.review_id for r in R.review_sample(spark, sf, n=500).collect())
     s2 = sorted(r.review_id for r in R.review_sample(spark, sf, n=500).collect())
     assert s1 == s2 and len(set(s1)) == 500
+
+
+def test_top_terms_by_class_brute_force(spark, sf):
+    import collections
+    reviews = R.reviews(spark, sf).select("review_id", "score").toPandas()
+    cls = {rid: ("low" if s.strip() in ("1.0", "2.0") else "high" if s.strip() == "5.0" else None)
+           for rid, s in reviews.itertuples(index=False)}
+    counts = collections.defaultdict(collections.Counter)
+    for r in R.heavy_clean_tokens(spark, sf).collect():
+        if cls.get(r.review_id):
+            counts[cls[r.review_id]][r.token] += 1
+    expected = {}
+    for c, counter in counts.items():
+        for tok, n in counter.items():
+            rank = 1 + sum(1 for m in counter.values() if m > n)
+            if rank <= 25:
+                expected[(c, tok)] = (n, rank)
+    got = {(r["class"], r.token): (r.n, r["rank"]) for r in R.top_terms_by_score_class(spark, sf).collect()}
+    assert got == expected
