@@ -163,3 +163,10 @@ def test_approximate_queries_meet_their_bounds(spark, sf):
             ranks = np.flatnonzero(v == q) + 1
             target = p * n
             assert np.min(np.abs(ranks - target)) <= 0.01 * n + 1
+
+
+def test_scatter_sample_is_exact_and_repeatable(spark, sf):
+    full = retail.sales_profit_scatter(spark, sf).count()
+    a = sorted(r.row_id for r in retail.sales_profit_scatter(spark, sf, max_rows=250).collect())
+    b = sorted(r.row_id for r in retail.sales_profit_scatter(spark, sf, max_rows=250).collect())
+    assert a == b and len(set(a)) == 250 < full

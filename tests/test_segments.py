@@ -165,3 +165,21 @@ def test_heatmap_law(spark, sf):
     heat = S.heatmap_frame(S.profiles_frame(labels, shares)).toPandas()
     for _, g in heat.dropna().groupby("category"):
         assert abs(g.value.mean()) < 1e-9 and abs(g.value.std(ddof=1) - 1) < 1e-9
+
+
+def test_spend_by_gender_brute_force(spark, sf):
+    versions = S.customer_versions(spark, sf).toPandas()
+    totals = S.shares_frame(__import__("spark_insights").sources.read_table(spark, sf, "grocery_spend")).select(
+        "cust_id", "total_spend").distinct().toPandas()
+    j = versions.merge(totals, on="cust_id")
+    got = {r.level: r for r in S.spend_by_demographic(spark, sf, by="gender").collect()}
+    for level, g in j.groupby(j.gender.fillna("<null>")):
+        key = None if level == "<null>" else level
+        v = g.total_spend.to_numpy()
+        q1, med, q3 = np.quantile(v, [0.25, 0.5, 0.75])
+        lo = v[v >= q1 - 1.5 * (q3 - q1)].min()
+        hi = v[v <= q3 + 1.5 * (q3 - q1)].max()
+        r = got[key]
+        assert r.customers == len(v) and r.mean == pytest.approx(v.mean())
+        assert (r.q1, r.median, r.q3) == pytest.approx((q1, med, q3))
+        assert (r.lower, r.upper) == pytest.approx((min(lo, q1), max(hi, q3)))
