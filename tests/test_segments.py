@@ -183,3 +183,15 @@ def test_spend_by_gender_brute_force(spark, sf):
         assert r.customers == len(v) and r.mean == pytest.approx(v.mean())
         assert (r.q1, r.median, r.q3) == pytest.approx((q1, med, q3))
         assert (r.lower, r.upper) == pytest.approx((min(lo, q1), max(hi, q3)))
+
+
+def test_elbow_and_segmentation_laws_on_tables(spark, sf, tmp_path):
+    curve = {r.k: r.wss for r in S.kmeans_elbow_curve(spark, sf, k_max=6).collect()}
+    points = S.clustering_points(spark, sf)
+    X = np.stack(points.select(vector_to_array("features").alias("v")).toPandas()["v"].values)
+    assert curve[1] == pytest.approx(((X - X.mean(axis=0)) ** 2).sum())
+    assert all(0 <= w <= curve[1] + 1e-9 for w in curve.values())
+    summary = S.customer_segmentation(spark, sf, starts=3, output_dir=str(tmp_path / "seg")).orderBy("cluster").collect()
+    sizes = [r.customers for r in summary]
+    assert sum(sizes) == len(X) and sizes == sorted(sizes, reverse=True)
+    assert all(r.top_category in S.SPEND_CATEGORIES for r in summary)
