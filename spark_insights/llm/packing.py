@@ -29,13 +29,6 @@ _MARK = "\x01"
 _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def _letters_and_stop(word: str) -> tuple[str, ...]:
-    letters = word.rstrip(".,")
-    if letters.isalpha() and "\u03a3" not in letters:  # its lower case depends on what follows
-        return letters.lower(), word[len(letters) :]
-    return (word,)
-
-
 class _Coder:
     """Token ids of whole texts. The vocabulary never joins words, so each is coded once."""
 
@@ -61,22 +54,18 @@ class _Coder:
         return [np.frombuffer(b"".join(ids), np.uint32) for ids in found]
 
     def _learn(self, new: set[str]) -> None:
-        """Code new words, many in one text, each followed by a sign that tells where its ids end.
-
-        Letters are coded in lower case and apart from signs, so a word before a full stop or at
-        the start of a sentence shares the work of the plain word.
-        """
-        parts = {word: _letters_and_stop(word) for word in new}
-        bare = {part for pair in parts.values() for part in pair if part not in self.known}
-        alone = [word for word in bare if _MARK in word]
-        words = list(bare.difference(alone))
+        """Code new words, many in one text, each followed by a sign that tells where its ids end."""
+        alone = [word for word in new if _MARK in word]
+        words = list(new.difference(alone))
         for at in range(0, len(words), 1000):
             some = words[at : at + 1000]
             ids = self._ids(f" {_MARK} ".join([*some, ""]))
-            ends = np.flatnonzero(ids == self.mark)
-            self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, [0, *(ends[:-1] + 1)], ends))
+            ends = np.flatnonzero(ids == self.mark).tolist()
+            coded, last = ids.tobytes(), 0
+            for word, end in zip(some, ends):
+                self.known[word] = coded[4 * last : 4 * end]
+                last = end + 1
         self.known.update((w, self._ids(w).tobytes()) for w in alone)
-        self.known.update((w, b"".join(map(self.known.__getitem__, pair))) for w, pair in parts.items())
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
