@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,7 +76,9 @@ def encode_column(text: Column, rank_file: str) -> Column:
     """
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([encode(x, rank_file) if x else [] for x in texts.to_pylist()], pa.list_(pa.int32()))
+        coded = [np.array(encode(x.as_py() or "", rank_file), np.int32) for x in texts]  # no Python number outlives its text
+        ends = np.cumsum([0, *map(len, coded)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([*coded, np.zeros(0, np.int32)]))
 
     return arrow_udf(run, "array<int>").asNondeterministic()(text)  # so that it runs once, however often it is used
 
