@@ -2,33 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate tables: the session's ``spark.checkpoint.dir``.
-
-    Raises:
-        ValueError: if the session names none. A machine-local default would scatter a
-            table's files over the executors.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder.rstrip("/")
-    chosen = spark.sparkContext.getCheckpointDir()  # ends in a folder that Spark made for this session
-    if chosen:
-        return chosen.rstrip("/")
-    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+from ..session import scratch_path
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder of its own and return the stored table.
+    """Write ``df`` as Parquet to a new folder in the session's checkpoint folder and return the stored table.
 
     Later steps read the stored rows, so a lost executor costs a read, not the work that
     made them.
     """
-    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
