@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # One- or two-digit month and day, two-digit year, nothing around it.
-MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 # Two-digit years from this value upwards belong to the 1900s (69-99 -> 19yy).
 CENTURY_PIVOT = 69

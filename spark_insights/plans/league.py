@@ -54,7 +54,7 @@ def standings_frame(standings: DataFrame) -> DataFrame:
     gd = gd.withColumn("gd_order", F.row_number().over(
         Window.partitionBy("division").orderBy("__gd", "team")).cast("int"))
     s = s.join(gd.select("division", "team", "gd_order"), ["division", "team"])
-    stack = Window.partitionBy("division", "season").orderBy("gd_order", "team_id").rowsBetween(
+    stack = Window.partitionBy("division", "season").orderBy("team", "team_id").rowsBetween(
         Window.unboundedPreceding, -1)
     s = s.withColumn("points_lower", F.coalesce(F.sum("points").over(stack), F.lit(0)).cast("long"))
     return s.select("division", "season", "team_id", "team", "position", "points", "goal_difference", "gd_order",
@@ -62,7 +62,7 @@ def standings_frame(standings: DataFrame) -> DataFrame:
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-tier standings with a goal-difference team order and stacked points."""
+    """Top-tier standings with a goal-difference team order and points stacked by team name."""
     return standings_frame(read_table(spark, data_dir, "league_standings"))
 
 
@@ -141,9 +141,9 @@ g AS (SELECT division, team, CAST(row_number() OVER (PARTITION BY division ORDER
       AS gd_order FROM s GROUP BY division, team),
 j AS (SELECT s.*, g.gd_order FROM s JOIN g USING (division, team))
 SELECT division, season, team_id, team, position, points, goal_difference, gd_order,
-       CAST(coalesce(sum(points) OVER (PARTITION BY division, season ORDER BY gd_order, team_id
+       CAST(coalesce(sum(points) OVER (PARTITION BY division, season ORDER BY team, team_id
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS points_lower,
-       CAST(coalesce(sum(points) OVER (PARTITION BY division, season ORDER BY gd_order, team_id
+       CAST(coalesce(sum(points) OVER (PARTITION BY division, season ORDER BY team, team_id
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + points AS BIGINT) AS points_upper
 FROM j
 """

@@ -150,16 +150,19 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- monthly sales
 
-def dated_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with a parsed order date, projected to the month and the measures."""
-    return distinct_lines(lines).select(
-        "row_id", "customer_id", month_start(parse_mdy("order_date")).alias("month"),
-        strip_space("category").alias("category"), nan_to_null("sales").alias("sales")).where(
+def dated_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Month and the named ``columns`` of distinct lines with a parsed order date.
+
+    Columns are chosen before copies of a line are removed, so only these are read and shuffled.
+    """
+    clean = {"category": strip_space("category"), "sales": nan_to_null("sales")}
+    return distinct_lines(lines.select("row_id", "order_date", *columns)).select(
+        month_start(parse_mdy("order_date")).alias("month"), *(clean.get(c, F.col(c)).alias(c) for c in columns)).where(
         F.col("month").isNotNull())
 
 
 def monthly_sales_frame(lines: DataFrame) -> DataFrame:
-    return dated_lines(lines).groupBy("month").agg(
+    return dated_lines(lines, "sales").groupBy("month").agg(
         F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"), F.count(F.lit(1)).alias("lines"))
 
 
@@ -171,7 +174,7 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_category_sales(spark: SparkSession, data_dir: str, start_month: str | None = None,
                            end_month: str | None = None) -> DataFrame:
     """Sales per (month, category), optionally within an inclusive month range."""
-    d = dated_lines(read_table(spark, data_dir, "order_lines"))
+    d = dated_lines(read_table(spark, data_dir, "order_lines"), "category", "sales")
     if start_month is not None:
         d = d.where(F.col("month") >= month_start(F.lit(start_month).cast("date")))
     if end_month is not None:
@@ -183,14 +186,13 @@ def monthly_category_sales(spark: SparkSession, data_dir: str, start_month: str
 def monthly_category_sales_wide(spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None) -> DataFrame:
     """One row per month, one zero-filled sales column per category.
 
-    The pivot's values are discovered from the data (a bounded, small set of labels) unless
-    ``categories`` is given.
+    Spellings that differ only in case share the column of their title-case form, since a
+    table can't have columns that differ only in case. The labels are found in the data (a
+    small set) unless ``categories`` names them in title case.
     """
-    long = monthly_category_sales(spark, data_dir)
+    long = monthly_category_sales(spark, data_dir).withColumn("category", F.initcap("category"))
     grouped = long.groupBy("month")
     pivoted = grouped.pivot("category", list(categories)) if categories is not None else grouped.pivot("category")
-    # Zero-fill inside the aggregate: labels differing only in case are separate columns,
-    # which name-based filling could not address.
     return pivoted.agg(F.coalesce(F.sum("sales"), F.lit(0.0)))
 
 
@@ -338,7 +340,7 @@ def average_order_value_by_state(spark: SparkSession, data_dir: str, state: str
 
 def top_subcategories_by_sales(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     """Total sales per trimmed sub-category, the ``k`` largest, ranked."""
-    lines = distinct_lines(read_table(spark, data_dir, "order_lines")).select(
+    lines = distinct_lines(read_table(spark, data_dir, "order_lines").select("row_id", "sub_category", "sales")).select(
         strip_space("sub_category").alias("sub_category"), nan_to_null("sales").alias("sales"))
     agg = lines.groupBy("sub_category").agg(F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"))
     ranked = rank_rows(agg, [F.col("sales").desc(), F.col("sub_category")], "rank", consecutive=True)
@@ -347,12 +349,12 @@ def top_subcategories_by_sales(spark: SparkSession, data_dir: str, k: int = 25)
 
 # --------------------------------------------------------------------------- distributions
 
-def line_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct lines with trimmed category and non-null, non-NaN sales."""
-    lines = distinct_lines(read_table(spark, data_dir, "order_lines"))
-    return lines.select("row_id", "order_id", "customer_id", strip_space("category").alias("category"),
-                        nan_to_null("sales").alias("sales"), nan_to_null("profit").alias("profit")).where(
-        F.col("sales").isNotNull())
+def line_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Non-null, non-NaN sales of distinct lines, with the named ``columns``."""
+    lines = distinct_lines(read_table(spark, data_dir, "order_lines").select("row_id", "sales", *columns))
+    clean = {"category": strip_space("category"), "profit": nan_to_null("profit")}
+    return lines.select("row_id", nan_to_null("sales").alias("sales"),
+                        *(clean.get(c, F.col(c)).alias(c) for c in columns)).where(F.col("sales").isNotNull())
 
 
 def sales_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
@@ -366,19 +368,19 @@ def sales_box_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     Quartiles, whiskers and outlier counts are separate passes over the deduplicated
     values, so those are stored once instead of re-running the deduplicating shuffle.
     """
-    values = materialize(line_sales(spark, data_dir).select("category", "sales"))
+    values = materialize(line_sales(spark, data_dir, "category").select("category", "sales"))
     return box_stats(values, "sales", ["category"])
 
 
 def sales_outliers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose sales lie beyond their category's whiskers."""
-    out = box_outliers(materialize(line_sales(spark, data_dir)), "sales", ["category"])
+    out = box_outliers(materialize(line_sales(spark, data_dir, "order_id", "category")), "sales", ["category"])
     return out.select("row_id", "order_id", "category", "sales", "lower", "upper")
 
 
 def approx_sales_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Sketch-based quartiles per category: rank error about ``1 / accuracy`` of n, one pass."""
-    s = line_sales(spark, data_dir)
+    s = line_sales(spark, data_dir, "category")
     q = F.percentile_approx("sales", [0.25, 0.5, 0.75], accuracy)
     return s.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "category", "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
@@ -386,7 +388,7 @@ def approx_sales_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct customers per month (relative SD ``rsd``) and exact distinct lines."""
-    d = dated_lines(read_table(spark, data_dir, "order_lines"))
+    d = dated_lines(read_table(spark, data_dir, "order_lines"), "customer_id")
     return d.groupBy("month").agg(
         F.greatest(F.approx_count_distinct("customer_id", rsd), F.lit(1)).cast("long").alias("customers"),
         F.count(F.lit(1)).alias("lines"))
@@ -394,8 +396,8 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str, rsd: float = 0.
 
 def line_measures_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of sales, quantity, discount and profit over distinct lines."""
-    lines = distinct_lines(read_table(spark, data_dir, "order_lines"))
     measures = ("sales", "quantity", "discount", "profit")
+    lines = distinct_lines(read_table(spark, data_dir, "order_lines").select("row_id", *measures))
     long = lines.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("variable"), F.col(m).cast("double").alias("x")) for m in measures])).alias("v")).select(
         "v.variable", "v.x")
@@ -404,7 +406,7 @@ def line_measures_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_profit_scatter(spark: SparkSession, data_dir: str, max_rows: int | None = None, seed: int = 22) -> DataFrame:
     """Sales against profit per line, coloured by category; optionally an exact seeded sample."""
-    s = line_sales(spark, data_dir).where(F.col("profit").isNotNull()).select(
+    s = line_sales(spark, data_dir, "order_id", "customer_id", "category", "profit").where(F.col("profit").isNotNull()).select(
         "row_id", "order_id", "customer_id", "category", "sales", "profit")
     return sample_exact(s, max_rows, "row_id", seed) if max_rows is not None else s
 
@@ -413,7 +415,8 @@ def sales_profit_scatter(spark: SparkSession, data_dir: str, max_rows: int | Non
 
 def order_date_quarantine_frame(lines: DataFrame) -> DataFrame:
     """Distinct lines whose order date is missing or not a valid M/D/YY date, with the reason."""
-    d = distinct_lines(lines).select("row_id", "order_id", F.col("order_date").alias("raw_order_date"))
+    d = distinct_lines(lines.select("row_id", "order_id", "order_date")).withColumnRenamed(
+        "order_date", "raw_order_date")
     bad = d.where(parse_mdy("raw_order_date").isNull())
     trimmed = strip_space("raw_order_date")
     reason = F.when(F.col("raw_order_date").isNull() | (trimmed == "") | (F.upper(trimmed) == "NULL"),

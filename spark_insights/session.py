@@ -6,7 +6,7 @@ scratch locations and build a local session for scripts and tests.
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +22,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "spark
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="spark-checkpoints-"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
@@ -32,18 +33,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for intermediate tables, which the driver and all executors must share.
 
-    On a cluster this is the durable location every executor can reach. It is only set
-    here when the session leaves it unset, which happens in local runs.
+    It is the session's ``spark.checkpoint.dir``, or else the folder set with
+    ``setCheckpointDir``.
+
+    Raises:
+        ValueError: if neither is set. A local default would scatter a table's files over the
+            machines of a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = os.path.join("/tmp", "spark_insights_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
+    chosen = spark.sparkContext.getCheckpointDir()
+    if not root and not chosen:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not chosen:
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return (root or chosen).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -106,7 +106,7 @@ def _process(spark: SparkSession, out: str):
     return handle
 
 
-def parse_feed_stream(spark: SparkSession, source_dir: str, out: str, file_name: str = "review_feed.parquet",
+def parse_feed_stream(spark: SparkSession, source_dir: str, out: str, file_name: str = "*",
                       max_files_per_trigger: int = 1) -> DataFrame:
     """Run the incremental parser over every file available now; return all records so far."""
     stream = (spark.readStream.schema(SCHEMAS["review_feed"]).option("pathGlobFilter", file_name)
@@ -130,4 +130,4 @@ def review_feed_incremental_parse(spark: SparkSession, data_dir: str, output_dir
     """Parse the review dump in ``data_dir`` as a stream of lines; returns the review table."""
     out = output_dir or scratch_path(spark, "review_feed_incremental_parse")
     read_table(spark, data_dir, "review_feed")
-    return parse_feed_stream(spark, data_dir, out)
+    return parse_feed_stream(spark, f"{data_dir}/review_feed.parquet", out)

@@ -26,11 +26,14 @@ from spark_insights.session import scratch_path
 from spark_insights.sources.tables import SCHEMAS, read_table, validate_schema
 
 
-def order_line_stream(spark: SparkSession, source_dir: str, file_name: str = "order_lines.parquet",
+def order_line_stream(spark: SparkSession, source: str, file_name: str = "*",
                       max_files_per_trigger: int = 1) -> DataFrame:
-    """Order-line files under ``source_dir`` matching ``file_name`` as a stream with the declared schema."""
+    """Order lines of the file ``source``, or of all files in it, as a stream with the declared schema.
+
+    ``file_name`` is a pattern that can leave other files of a shared folder out.
+    """
     return (spark.readStream.schema(SCHEMAS["order_lines"]).option("pathGlobFilter", file_name)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
 
 def _write_arrivals(out: str):
@@ -66,12 +69,13 @@ def ingest_order_lines(spark: SparkSession, source_dir: str, out: str, buyers: D
 def incremental_order_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream order lines from ``data_dir`` into the upserted line model and return it."""
     out = output_dir or scratch_path(spark, "incremental_order_ingest")
-    return ingest_order_lines(spark, data_dir, out, read_table(spark, data_dir, "buyers"),
+    read_table(spark, data_dir, "order_lines")  # checks the stored schema, which a stream does not
+    return ingest_order_lines(spark, f"{data_dir}/order_lines.parquet", out, read_table(spark, data_dir, "buyers"),
                               read_table(spark, data_dir, "returned_orders"))
 
 
 def monthly_sales_stream(spark: SparkSession, source_dir: str, out: str, max_files_per_trigger: int = 1,
-                         file_name: str = "order_lines.parquet") -> DataFrame:
+                         file_name: str = "*") -> DataFrame:
     """Maintain monthly sales over a stream of order lines and return the final table."""
     lines = order_line_stream(spark, source_dir, file_name, max_files_per_trigger)
     unique = lines.dropDuplicates(["row_id"])
@@ -92,4 +96,4 @@ def monthly_sales_stream(spark: SparkSession, source_dir: str, out: str, max_fil
 def streaming_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly sales kept current while order lines stream in from ``data_dir``."""
     out = output_dir or scratch_path(spark, "streaming_monthly_sales")
-    return monthly_sales_stream(spark, data_dir, out)
+    return monthly_sales_stream(spark, f"{data_dir}/order_lines.parquet", out)
