@@ -165,9 +165,11 @@ def judge_texts(docs: DataFrame, limit: float = 5.0) -> DataFrame:
     vector = {name: F.expr(rule) for name, (rule, _) in VECTOR.items()}
     members = rows.where("NOT base_failed").select("deal", F.explode(F.array(*names)).alias("group"), *(v.alias(k) for k, v in vector.items()))
     sizes = members.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_ROWS)
-    parts = members.join(sizes, "group").withColumn("part", F.pmod("deal", F.ceil(F.col("n") / PART_ROWS))).drop("deal", "n")
+    # One key for group and part: with two, the join's exchange would keep a whole group in a task.
+    part = F.concat_ws(" ", F.pmod("deal", F.ceil(F.col("n") / PART_ROWS)).cast("string"), "group")
+    parts = members.join(sizes, "group").withColumn("part", part).drop("deal", "n")
     moments = [f"m{i}" for i in range(1 + len(VECTOR) + len(_PAIRS))]
-    sums = parts.groupBy("group", "part").applyInArrow(_fit_part, "group string, " + ", ".join(f"{m} double" for m in moments))
+    sums = parts.groupBy("part").applyInArrow(_fit_part, "group string, " + ", ".join(f"{m} double" for m in moments))
     sums = sums.groupBy("group").agg(F.array(*(F.sum(m) for m in moments)).alias("sums"))
     fits = store(sums.select("group", arrow_udf(_solve, "array<double>")("sums").alias("fit")), "text-norms")
 
