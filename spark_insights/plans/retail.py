@@ -193,7 +193,7 @@ def monthly_category_sales_wide(spark: SparkSession, data_dir: str, categories:
     long = monthly_category_sales(spark, data_dir).withColumn("category", F.initcap("category"))
     grouped = long.groupBy("month")
     pivoted = grouped.pivot("category", list(categories)) if categories is not None else grouped.pivot("category")
-    return pivoted.agg(F.coalesce(F.sum("sales"), F.lit(0.0)))
+    return pivoted.agg(F.sum("sales")).fillna(0.0)
 
 
 def holiday_season_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, table: str) -> str:
+    """Where a stream finds a table, stored as one file or as a folder of files.
+
+    The braces make it a pattern that matches just this name; a stream takes a plain path for
+    a folder.
+    """
+    return f"{data_dir}/{{{table}}}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` and validate it against its declared schema."""
     df = spark.read.parquet(table_path(data_dir, name))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spark_insights.functions.strings import strip_space
 from spark_insights.plans.reviews import FIELD_LINE, RECORD_START, parse_feed
 from spark_insights.session import scratch_path
-from spark_insights.sources.tables import SCHEMAS, read_table, validate_schema
+from spark_insights.sources.tables import SCHEMAS, read_table, stream_path, validate_schema
 
 OUTPUT_COLUMNS = ("feed_file", "record_no", "product_id", "user_id", "score", "text")
 LINE_SCHEMA = "feed_file string, line_no long, line string"
@@ -130,4 +130,4 @@ def review_feed_incremental_parse(spark: SparkSession, data_dir: str, output_dir
     """Parse the review dump in ``data_dir`` as a stream of lines; returns the review table."""
     out = output_dir or scratch_path(spark, "review_feed_incremental_parse")
     read_table(spark, data_dir, "review_feed")
-    return parse_feed_stream(spark, f"{data_dir}/review_feed.parquet", out)
+    return parse_feed_stream(spark, stream_path(data_dir, "review_feed"), out)

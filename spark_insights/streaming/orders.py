@@ -23,7 +23,7 @@ from spark_insights.plans.retail import LINE_MODEL_COLUMNS, buyer_attributes, re
 from spark_insights.operators.joins import flag_matches
 from spark_insights.functions.strings import strip_space
 from spark_insights.session import scratch_path
-from spark_insights.sources.tables import SCHEMAS, read_table, validate_schema
+from spark_insights.sources.tables import SCHEMAS, read_table, stream_path, validate_schema
 
 
 def order_line_stream(spark: SparkSession, source: str, file_name: str = "*",
@@ -70,7 +70,7 @@ def incremental_order_ingest(spark: SparkSession, data_dir: str, output_dir: str
     """Stream order lines from ``data_dir`` into the upserted line model and return it."""
     out = output_dir or scratch_path(spark, "incremental_order_ingest")
     read_table(spark, data_dir, "order_lines")  # checks the stored schema, which a stream does not
-    return ingest_order_lines(spark, f"{data_dir}/order_lines.parquet", out, read_table(spark, data_dir, "buyers"),
+    return ingest_order_lines(spark, stream_path(data_dir, "order_lines"), out, read_table(spark, data_dir, "buyers"),
                               read_table(spark, data_dir, "returned_orders"))
 
 
@@ -96,4 +96,4 @@ def monthly_sales_stream(spark: SparkSession, source_dir: str, out: str, max_fil
 def streaming_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly sales kept current while order lines stream in from ``data_dir``."""
     out = output_dir or scratch_path(spark, "streaming_monthly_sales")
-    return monthly_sales_stream(spark, f"{data_dir}/order_lines.parquet", out)
+    return monthly_sales_stream(spark, stream_path(data_dir, "order_lines"), out)

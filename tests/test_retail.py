@@ -170,3 +170,30 @@ def test_scatter_sample_is_exact_and_repeatable(spark, sf):
     a = sorted(r.row_id for r in retail.sales_profit_scatter(spark, sf, max_rows=250).collect())
     b = sorted(r.row_id for r in retail.sales_profit_scatter(spark, sf, max_rows=250).collect())
     assert a == b and len(set(a)) == 250 < full
+
+
+def test_wide_monthly_sales_can_be_stored_and_equal_the_long_form(spark, sf, tmp_path):
+    from spark_insights.plans.retail import monthly_category_sales, monthly_category_sales_wide
+    monthly_category_sales_wide(spark, sf).write.parquet(str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide")).collect()
+    total = {}
+    for r in monthly_category_sales(spark, sf).collect():
+        total[r.month] = total.get(r.month, 0) + r.sales
+    assert {r.month for r in wide} == set(total)
+    for r in wide:
+        assert abs(sum(v for k, v in r.asDict().items() if k != "month") - total[r.month]) < 1e-6 * max(1, abs(total[r.month]))
+
+
+def test_only_needed_columns_are_read(spark, sf):
+    from spark_insights.plans import retail
+    for query, columns in ((retail.monthly_sales, {"row_id", "order_date", "sales"}), (retail.sales_histogram, {"row_id", "sales"}),
+                           (retail.top_subcategories_by_sales, {"row_id", "sub_category", "sales"})):
+        plan = query(spark, sf)._jdf.queryExecution().executedPlan().toString()
+        read = {c.split(":")[0] for part in plan.split("ReadSchema: struct<")[1:] for c in part.split(">")[0].split(",")}
+        assert read == columns
+
+
+def test_a_date_with_a_line_end_does_not_parse(spark):
+    from spark_insights.functions.dates import parse_mdy
+    rows = spark.createDataFrame([("1/5/16",), ("1/5/16\n",)], "d string").select(parse_mdy("d").alias("d")).collect()
+    assert rows[0].d is not None and rows[1].d is None

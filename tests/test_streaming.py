@@ -55,3 +55,16 @@ def test_monthly_stream_equals_batch(spark, sf, tmp_path):
     assert actual.keys() == expected.keys()
     for m, (s, n) in expected.items():
         assert actual[m][1] == n and abs(actual[m][0] - s) < 1e-6 * max(1, abs(s))
+
+
+def test_streams_read_a_table_stored_as_one_file_or_as_a_folder(spark, sf, tmp_path):
+    from spark_insights.plans.reviews import review_feed_parse
+    from spark_insights.streaming.feed import review_feed_incremental_parse
+    from spark_insights.streaming.orders import incremental_order_ingest, streaming_monthly_sales
+    folder = str(tmp_path / "tables")
+    for table in ("order_lines", "buyers", "returned_orders", "review_feed"):
+        spark.read.parquet(f"{sf}/{table}.parquet").repartition(2).write.parquet(f"{folder}/{table}.parquet")
+    for source in (sf, folder):
+        assert streaming_monthly_sales(spark, source).count() == monthly_sales_frame(read_table(spark, sf, "order_lines")).count()
+        assert incremental_order_ingest(spark, source).count() == read_table(spark, sf, "order_lines").select("row_id").distinct().count()
+        assert review_feed_incremental_parse(spark, source).count() == review_feed_parse(spark, sf).count()
