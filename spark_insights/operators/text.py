@@ -36,10 +36,10 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(t, F.lit(WORD_CHARS))
 
 
-def light_clean(text: Column | str, tag_replacement: str = "") -> Column:
-    """Lower-case, trim, delete decimal digits, delete tags -- in that order."""
+def light_clean(text: Column | str, tag_replacement: str = "", keep_case: bool = False) -> Column:
+    """Lower-case (unless ``keep_case``), trim, delete decimal digits, delete tags -- in that order."""
     t = F.col(text) if isinstance(text, str) else text
-    t = F.lower(t)
+    t = t if keep_case else F.lower(t)
     t = F.regexp_replace(t, r"(?U)^\s+|\s+$", "")
     t = F.regexp_replace(t, r"\p{Nd}", "")
     return F.regexp_replace(t, TAG, tag_replacement)

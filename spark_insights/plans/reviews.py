@@ -58,11 +58,9 @@ def word_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, "word_lists").where(F.col("list") == F.lit(name)).select("word", "score", "base")
 
 
-def contraction_pairs(spark: SparkSession, data_dir: str, limit: int = 10_000) -> list[tuple[str, str]]:
-    """The contraction list, a small bounded lexicon, as (word, expansion) pairs for regex rules."""
-    rows = word_list(spark, data_dir, "contraction").where(F.col("base").isNotNull()).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"contraction list exceeds {limit} entries")
+def contraction_pairs(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
+    """The contractions of English, a short list, as (word, expansion) pairs for regex rules."""
+    rows = word_list(spark, data_dir, "contraction").where(F.col("base").isNotNull()).collect()
     return [(r["word"], r["base"]) for r in rows]
 
 
@@ -419,7 +417,7 @@ def topic_model_terms(spark: SparkSession, data_dir: str, k: int = 15, seed: int
 
 def vader_frame(spark: SparkSession, data_dir: str, r: DataFrame | None = None) -> DataFrame:
     r = reviews(spark, data_dir) if r is None else r
-    docs = r.select("review_id", T.light_clean("text").alias("clean_text"))
+    docs = r.select("review_id", T.light_clean("text", keep_case=True).alias("clean_text"))
     return rule_sentiment(docs, "review_id", "clean_text", word_list(spark, data_dir, "vader"))
 
 

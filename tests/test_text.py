@@ -53,18 +53,38 @@ def test_tf_idf(spark):
     assert got[(1, "b")][1] == math.log(2)
 
 
-def test_rule_sentiment_golden(spark):
-    lex = spark.createDataFrame([("good", 1.9), ("bad", -2.5)], "word string, score double")
-    docs = _docs(spark, [(1, "good"), (2, "not good"), (3, "very good"), (4, "good but bad"), (5, "")])
+def test_rule_sentiment_by_hand(spark):
+    import math
+    lex = spark.createDataFrame([("good", 1.9), ("bad", -2.5), ("no", -1.2)], "word string, score double")
+    cases = {  # text: (sum of valences, weight of positive, neutral and negative words), worked out by hand
+        "good": (1.9, 2.9, 0, 0),
+        "very good": (1.9 + 0.293, 1 + 1.9 + 0.293, 1, 0),
+        "very, VERY good": (1.9 + 0.293 + 0.293 / 2, 1 + 1.9 + 0.293 * 1.5, 2, 0),
+        "slightly bad": (-(2.5 - 0.293), 0, 1, 1 + 2.5 - 0.293),
+        "not good": (-0.74 * 1.9, 0, 1, 1 + 0.74 * 1.9),
+        "it isn\u2019t all that good": (-0.74 * 1.9, 0, 4, 1 + 0.74 * 1.9),
+        "not one of the good": (1.9, 2.9, 4, 0),
+        "no good": (-0.74 * 1.9, 0, 1, 1 + 0.74 * 1.9),
+        "good but bad": (1.9 / 2 - 2.5 * 1.5, 1 + 1.9 / 2, 1, 1 + 2.5 * 1.5),
+        "a GOOD cup": (1.9 + 0.733, 1 + 1.9 + 0.733, 2, 0),
+        "GOOD CUP": (1.9, 2.9, 1, 0),
+        "good!!": (1.9 + 2 * 0.292, 2.9, 0, 0),
+        "bad!!!!!": (-2.5 - 3 * 0.292, 0, 0, 3.5),
+        "a cup!": (0, 0, 2, 0),
+        " ?! ": (0, 0, 0, 0),
+        "": (0, 0, 0, 0),
+    }
+    texts = list(cases)
+    rows = [(i, t) for i, t in enumerate(texts)]
+    docs = _docs(spark, rows + rows[:3] + [(99, None)])
     out = {r.review_id: r for r in rule_sentiment(docs, "review_id", "text", lex).collect()}
-    assert round(out[1].compound, 6) == 0.440434
-    assert round(out[2].compound, 6) == -0.341238
-    assert round(out[3].compound, 4) == 0.4927
-    assert round(out[4].compound, 4) == -0.5859
-    assert (out[5].compound, out[5].pos, out[5].neu, out[5].neg) == (0.0, 0.0, 0.0, 0.0)
-    for r in out.values():
-        if r.review_id != 5:
-            assert abs(r.pos + r.neu + r.neg - 1) < 1e-9
+    assert sorted(out) == list(range(len(texts)))
+    for i, t in enumerate(texts):
+        s, *weights = cases[t]
+        total = sum(weights) or 1
+        expected = [s / math.sqrt(s * s + 15)] + [w / total for w in weights]
+        assert [round(x, 9) for x in (out[i].compound, out[i].pos, out[i].neu, out[i].neg)] == [
+            round(x, 9) for x in expected], t
 
 
 def test_afinn_direction(spark):
