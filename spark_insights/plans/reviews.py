@@ -514,8 +514,9 @@ def review_text_mining_report(spark: SparkSession, data_dir: str, output_dir: st
     }
     index = _write_reports(spark, reports, out)
     model, vocab = fit_topics(counts, "review_id", 15, 2025, 20)
-    topic_terms(model, vocab, 5).write.parquet(f"{out}/topics")
-    return index.unionByName(spark.createDataFrame([("topics", f"{out}/topics", 15 * 5)], index.schema))
+    topics = topic_terms(model, vocab, 5)
+    topics.write.parquet(f"{out}/topics")
+    return index.unionByName(spark.createDataFrame([("topics", f"{out}/topics", topics.count())], index.schema))
 
 
 # Reference SQL (DuckDB): light cleaning of review text.

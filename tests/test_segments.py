@@ -195,3 +195,16 @@ def test_elbow_and_segmentation_laws_on_tables(spark, sf, tmp_path):
     sizes = [r.customers for r in summary]
     assert sum(sizes) == len(X) and sizes == sorted(sizes, reverse=True)
     assert all(r.top_category in S.SPEND_CATEGORIES for r in summary)
+
+
+def test_topics_do_not_depend_on_layout(spark):
+    from spark_insights.operators.topics import fit_topics, topic_terms
+    rows = [(d, f"{'ab'[d % 2]}{(d * 7 + j * j) % 9}", 1 + j % 3) for d in range(60) for j in range(5)]
+    counts = spark.createDataFrame(rows, "doc long, term string, n long").groupBy("doc", "term").sum("n").toDF("doc", "term", "n")
+    counts = counts.toPandas()
+    found = []
+    for partitions in (5, 8):
+        laid_out = spark.createDataFrame(counts).repartition(partitions)
+        out = topic_terms(*fit_topics(laid_out, "doc", k=3, seed=7, max_iter=5, partition_docs=20), top=4).collect()
+        found.append([(r.topic, r["rank"], r.term, round(r.beta, 9)) for r in out])
+    assert len(found[0]) == 12 and found[0] == found[1]
