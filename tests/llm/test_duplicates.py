@@ -46,6 +46,18 @@ def test_groups_equal_brute_force(spark):
     assert len(got) == len(rows) and {tuple(r) for r in got} == expected
 
 
+def test_pairs_among_texts_of_one_template_are_found(spark):
+    """Made-up texts alike to 73 %, in pairs alike to 77 %: only the pairs are groups."""
+    rows = []
+    for i in range(400):
+        words = [f"w{k}" for k in range(200)]
+        for k in range(6):
+            words[20 + 30 * k] = f"pair{i // 2}" if k == 0 else f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(400)}
+
+
 def test_groups_of_repeated_ids_and_of_nothing(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "u v w x y z"), (2, "u v w x y z")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
