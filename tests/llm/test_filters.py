@@ -58,6 +58,16 @@ def test_toxicity_of_odd_texts(spark):
     assert all(0 <= x <= 1 for x in scores) and scores[0] == scores[1] < TOXIC <= scores[2]
 
 
+def test_toxicity_with_few_labels_or_one_class(spark, data_root):
+    assert scored_documents(spark, f"{data_root}/sf0.001").where("score BETWEEN 0 AND 1").count() == 200
+    rows = [(i, f"some plain words {i} " + ("kind" if i else "vile"), int(i == 0)) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for labels in (docs, docs.where("toxic = 0"), docs.where("toxic = 1"), docs.limit(0)):
+        scores = [r[0] for r in docs.select(toxicity(F.col("text"), train(docs, labels))).collect()]
+        assert len(scores) == 30 and all(0 <= x <= 1 for x in scores)
+        assert labels is docs or set(scores) == {scores[0]} and scores[0] < TOXIC
+
+
 def test_url_rules_equal_a_scan_of_all_rules(spark):
     urls = [None, "", "no scheme/en/", "http://net", "HTTP://a.NET/x?y#z", "http://example.net/en/a://b", "http://x.example.net/de/",
             "https://sub.example.com/de/1", "http://example.com/de", "http://aexample.com/de/", "http://b.org/fr/?q", "http://a..net/", "http://a.net:80/"]
