@@ -1,12 +1,15 @@
 """Cleaning a corpus for training: from raw documents to packed token sequences.
 
 Each stage gets the rows that the one before it left. All but the last return the columns of
-``documents``; the last returns where each piece of a document lies in the packed sequences.
+``documents`` and ``row_id``, a unique number that the first stage gives each row, since a
+``doc_id`` may be missing or repeated. The last returns where each piece of a document lies in the
+packed sequences.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +23,20 @@ from spark_insights.llm.toxicity import TOXIC, toxicity, train
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a network trained on the labelled ones calls toxic."""
+    """Number the rows and drop documents that a network trained on the labelled ones calls toxic."""
     net = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    docs = docs.withColumn("row_id", F.monotonically_increasing_id())
     return docs.withColumn("__score", toxicity(F.col("text"), net)).where(F.col("__score") < TOXIC).drop("__score")
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or are unlike their language and source."""
-    return _without(docs, judge_texts(docs))
+    return _kept(docs, judge_texts)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, near_duplicates(docs))
+    return _kept(docs, near_duplicates)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +60,10 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents that are kept; rows without an id have no verdict and stay."""
-    return docs.join(judged.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``judge`` keeps. It sees ``row_id`` as ``doc_id``, so each row has its own verdict."""
+    gone = judge(docs.withColumn("doc_id", F.col("row_id"))).where("NOT kept").select(F.col("doc_id").alias("row_id"))
+    return docs.join(gone, "row_id", "left_anti").select(*docs.columns)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
