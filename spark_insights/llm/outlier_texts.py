@@ -75,6 +75,8 @@ def _in_repeats(words: Words, size: int) -> np.ndarray:
     owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     windows = hash_windows(words.hashes, size) + mix(owner[: max(0, len(owner) - size + 1)])
     starts = np.flatnonzero(owner[: len(windows)] == owner[len(owner) - len(windows) :])
+    if not len(starts):
+        return np.zeros(len(owner), bool)
     order = starts[np.argsort(windows[starts])]
     same = np.concatenate([[False], np.diff(windows[order]) == 0, [False]])
     starts = order[same[1:] | same[:-1]]

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from .word_tokens import CODED_BYTES, word_tokenizer
 from .words import blocks
 
 #: What a cut costs besides padding, in tokens: after a sentence of a document, and elsewhere in it.
@@ -20,62 +19,9 @@ SENTENCE_CUT, HARD_CUT = 24, 512
 #: Tokens planned at once. The last sequence of a plan stays open for the next documents.
 PLAN_TOKENS = 1 << 20
 
-#: Words whose ids a worker remembers, about 200 bytes each.
-KNOWN_WORDS = 1_000_000
-
-#: A sign that texts hardly ever hold.
-_MARK = "\x01"
-
 _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class _Coder:
-    """Token ids of whole texts. The vocabulary never joins words, so each is coded once."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-        (self.mark,) = self._ids(_MARK)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_sentence[[i for token, i in vocabulary.items() if set(token.removesuffix("</w>")) & set(".!?")]] = True
-
-    def code(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        found = [list(map(self.known.get, words)) for words in split]
-        open_texts = [i for i, ids in enumerate(found) if None in ids]
-        self._learn({word for i in open_texts for word, ids in zip(split[i], found[i]) if ids is None})
-        for i in open_texts:
-            found[i] = map(self.known.__getitem__, split[i])
-        return [np.frombuffer(b"".join(ids), np.uint32) for ids in found]
-
-    def _learn(self, new: set[str]) -> None:
-        """Code new words, many in one text, each followed by a sign that tells where its ids end."""
-        alone = [word for word in new if _MARK in word]
-        words = list(new.difference(alone))
-        for at in range(0, len(words), 1000):
-            some = words[at : at + 1000]
-            ids = self._ids(f" {_MARK} ".join([*some, ""]))
-            ends = np.flatnonzero(ids == self.mark).tolist()
-            coded, last = ids.tobytes(), 0
-            for word, end in zip(some, ends):
-                self.known[word] = coded[4 * last : 4 * end]
-                last = end + 1
-        self.known.update((w, self._ids(w).tobytes()) for w in alone)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-
-@lru_cache(maxsize=1)
-def _coder(path: str) -> _Coder:
-    return _Coder(path)
-
-
 def cut_points(ends: np.ndarray, sentences: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Places where a sequence may end, with what a cut there costs.
 
@@ -119,7 +65,7 @@ def best_cuts(places: np.ndarray, cost: np.ndarray, length: int) -> list[int]:
 
 def _pack(path: str, length: int, end_id: int):
     def run(batches):
-        coder, number = _coder(path), TaskContext.get().partitionId() << 32
+        coder, number = word_tokenizer(path), TaskContext.get().partitionId() << 32
         # Open documents, and the tokens after the last finished sequence.
         ids, docs, begins, ends, done, size = [], [], [], [], 0, 0
 
@@ -149,9 +95,11 @@ def _pack(path: str, length: int, end_id: int):
             return out
 
         for batch in batches:
-            for at, texts in blocks(batch.column(1)):
+            for at, texts in blocks(batch.column(1), CODED_BYTES):
                 names = batch.column(0).slice(at, len(texts)).to_pylist()
-                for doc, own in zip(names, coder.code(texts.to_pylist())):
+                coded, starts = coder.code(texts)
+                for doc, a, b in zip(names, starts[:-1], starts[1:]):
+                    own = coded[a:b]
                     ids += [own, np.array([end_id], np.uint32)]
                     docs.append(doc)
                     begins.append(size)

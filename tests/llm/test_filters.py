@@ -28,6 +28,13 @@ def test_statistics_equal_plain_counts():
         assert [int(got[name][i]) for name in STATISTICS[:5]] == expected
 
 
+def test_statistics_of_short_texts_only():
+    for texts in (["short"], [None], ["", ""], ["a b c", "d"], []):
+        got = text_statistics(pa.array(texts, pa.string()))
+        assert got["n_words"].tolist() == [len((text or "").split()) for text in texts]
+        assert not got["n_repeat_words"].any()
+
+
 def test_outliers_go_and_clean_texts_stay(spark):
     rng = random.Random(4)
     clean = [" ".join(rng.choice(["tree", "river", "of", "the", "walking", "stone,"]) for _ in range(80)) for _ in range(300)]
