@@ -1,9 +1,8 @@
 """Chart statistics: each returns the small table a chart draws, never the raw rows.
 
 Histograms count rows per bin with one grouped aggregate. Kernel densities and violin
-outlines collapse values to distinct values with counts, expand each by the grid with a
-generator and sum per (group, grid point), so the work stays spread over the values'
-partitions and partial aggregation happens before the shuffle.
+outlines sum powers of the values per narrow cell first, so what is expanded to the grid
+grows with the width of the data in bandwidths, not with the number of values.
 """
 
 from __future__ import annotations
@@ -68,6 +67,20 @@ def nrd0_bandwidth(sd: Column, iqr: Column, n: Column) -> Column:
     return F.lit(0.9) * base * F.pow(n.cast("double"), F.lit(-0.2))
 
 
+# A kernel is summed per cell of half a bandwidth as a series of this many terms; the rest is below
+# 1e-12 of a kernel's height. Beyond REACH bandwidths a kernel adds less than that rest.
+SERIES_TERMS = 13
+REACH = 9.0
+
+
+def _hermite(terms: int) -> list[list[int]]:
+    """Coefficients, lowest first, of the polynomials He_k in exp(zt - t^2/2) = sum He_k(z) t^k / k!."""
+    found = [[1], [0, 1]]
+    for k in range(1, terms - 1):
+        found.append([a - k * b for a, b in zip([0, *found[k]], [*found[k - 1], 0, 0])])
+    return found
+
+
 def density(df: DataFrame, value: str, by: Sequence[str] = (), points: int = 512, cut: float = 3.0,
             own_range: bool = False, min_n: int = 2) -> DataFrame:
     """Gaussian kernel density per group on an equal-step grid.
@@ -75,6 +88,10 @@ def density(df: DataFrame, value: str, by: Sequence[str] = (), points: int = 512
     The grid runs from ``min - cut*bw`` to ``max + cut*bw`` (or from min to max when
     ``own_range``, as a violin outline does). Groups with fewer than ``min_n`` values give
     no rows. Returns ``(*by, point, x, density, bw)``.
+
+    Values are shuffled as sums of their powers per cell. Each cell adds a polynomial times a
+    Gaussian to the grid points near it, which equals the sum of its values' kernels (a fast Gauss
+    transform).
     """
     by = list(by)
     vals = clean_values(df, value, by)
@@ -83,24 +100,37 @@ def density(df: DataFrame, value: str, by: Sequence[str] = (), points: int = 512
                                 F.max(value).alias("__max"))
     stats = _ns_join(q, mom, by).where(F.col("n") >= min_n)
     stats = stats.withColumn("bw", nrd0_bandwidth(F.coalesce("__sd", F.lit(0.0)), F.col("__q3") - F.col("__q1"), F.col("n")))
-    if own_range:
-        stats = stats.withColumn("__from", F.col("__min")).withColumn("__to", F.col("__max"))
-    else:
-        stats = stats.withColumn("__from", F.col("__min") - cut * F.col("bw")).withColumn(
-            "__to", F.col("__max") + cut * F.col("bw"))
-    npts = F.when(F.col("__from") == F.col("__to"), F.lit(1)).otherwise(F.lit(points))
-    stats = stats.withColumn("__npts", npts).withColumn(
-        "__step", F.when(F.col("__npts") > 1, (F.col("__to") - F.col("__from")) / (F.col("__npts") - 1)).otherwise(0.0))
-    distinct_vals = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__m"))
-    expanded = _ns_join(distinct_vals, stats.select(*by, "n", "bw", "__from", "__step", "__npts"), by).select(
-        *by, value, "__m", "n", "bw", "__from", "__step", F.explode(F.sequence(F.lit(1), F.col("__npts"))).alias("point"))
-    gx = F.col("__from") + (F.col("point") - 1) * F.col("__step")
-    kernel = F.col("__m") * F.exp(-F.pow((gx - F.col(value)) / F.col("bw"), 2) / 2)
-    summed = expanded.groupBy(*by, "point").agg(
-        F.sum(kernel).alias("__k"), F.first("n").alias("__n"), F.first("bw").alias("bw"),
-        F.first(gx).alias("x"))
-    dens = F.col("__k") / (F.col("__n") * F.col("bw") * F.lit(math.sqrt(2 * math.pi)))
-    return summed.select(*by, F.col("point").cast("int").alias("point"), "x", dens.alias("density"), "bw")
+    margin = 0.0 if own_range else cut
+    low, high = F.col("__min") - margin * F.col("bw"), F.col("__max") + margin * F.col("bw")
+    stats = stats.select(*by, "n", "bw", low.alias("__from"), F.when(low == high, 1).otherwise(points).alias("__npts"),
+                         F.when(low == high, 0.0).otherwise((high - low) / max(points - 1, 1)).alias("__step"))
+
+    cell = F.rint(2 * (F.col(value) - F.col("__from")) / F.col("bw"))
+    placed = _ns_join(vals, stats, by).withColumn("__cell", cell).withColumn(
+        "__t", (F.col(value) - F.col("__from")) / F.col("bw") - F.col("__cell") / 2)
+    powers = [F.sum(F.pow("__t", F.lit(float(k)))) / math.factorial(k) for k in range(SERIES_TERMS)]
+    own = ["__from", "__npts", "__step", "bw"]
+    cells = placed.groupBy(*by, *own, "__cell").agg(*[m.alias(f"__m{k}") for k, m in enumerate(powers)])
+    he = _hermite(SERIES_TERMS)
+    terms = [sum(he[k][j] * F.col(f"__m{k}") for k in range(j, SERIES_TERMS) if he[k][j]) for j in range(SERIES_TERMS)]
+
+    centre = F.col("__cell") / 2 * F.col("bw")
+    first = F.when(F.col("__npts") > 1, F.greatest(F.lit(0.0), (centre - REACH * F.col("bw")) / F.col("__step"))).otherwise(0.0)
+    last = F.when(F.col("__npts") > 1, F.least(F.col("__npts") - 1.0, (centre + REACH * F.col("bw")) / F.col("__step"))).otherwise(0.0)
+    near = F.sequence(F.ceil(first) + 1, F.floor(last) + 1)
+    near = F.when(F.ceil(first) <= F.floor(last), near).otherwise(F.array().cast("array<bigint>"))
+    spread = cells.select(*by, *own, "__cell", *[t.alias(f"__c{j}") for j, t in enumerate(terms)], F.explode(near).alias("point"))
+    spread = spread.withColumn("__z", (F.col("point") - 1) * F.col("__step") / F.col("bw") - F.col("__cell") / 2)
+    series = F.col(f"__c{SERIES_TERMS - 1}")
+    for j in reversed(range(SERIES_TERMS - 1)):
+        series = series * F.col("__z") + F.col(f"__c{j}")
+    summed = spread.groupBy(*by, "point").agg(F.sum(series * F.exp(-F.col("__z") * F.col("__z") / 2)).alias("__k"))
+
+    grid = stats.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__npts").cast("long"))).alias("point"))
+    dens = F.greatest(F.coalesce("__k", F.lit(0.0)), F.lit(0.0)) / (F.col("n") * F.col("bw") * F.lit(math.sqrt(2 * math.pi)))
+    return _ns_join(grid, summed, [*by, "point"], "left").select(
+        *by, F.col("point").cast("int").alias("point"), (F.col("__from") + (F.col("point") - 1) * F.col("__step")).alias("x"),
+        dens.alias("density"), "bw")
 
 
 def bar_data(df: DataFrame, by: str, value: str, agg: str = "sum", k: int = 25) -> DataFrame:

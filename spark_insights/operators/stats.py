@@ -68,7 +68,8 @@ def repeated_measures_corr(df: DataFrame, subject: str, x: str, y: str) -> DataF
                       *[v.alias(k) for k, v in cols.items()])
 
 
-def loess_trend(df: DataFrame, x: str, y: str, points: int = 80, span: float = 0.75) -> DataFrame:
+def loess_trend(df: DataFrame, x: str, y: str, points: int = 80, span: float = 0.75,
+                band: bool = False) -> DataFrame:
     """Local quadratic regression with tricube weights, evaluated on an equal-step grid.
 
     At grid value g the bandwidth h is the distance of the ``max(1, floor(span n))``-th
@@ -76,14 +77,19 @@ def loess_trend(df: DataFrame, x: str, y: str, points: int = 80, span: float = 0
     the constant term of the weighted least-squares quadratic in ``x - g``, null when fewer
     than three distinct x carry positive weight. Points are first collapsed to distinct x
     with counts and sums, so the work per grid point is over distinct x, not over rows.
+
+    ``band`` adds ``low`` and ``high``, a pointwise 95% interval of the fit. Its width comes from the
+    squared weights that the fit gives the points, and from the residual variance around the local
+    quadratic: the weighted squared residuals over the weight left after fitting (Fan and Gijbels,
+    1996). It is null where the fit leaves no weight.
     """
     pts = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    dx = pts.groupBy("x").agg(F.count(F.lit(1)).alias("m"), F.sum("y").alias("sy"))
+    dx = pts.groupBy("x").agg(F.count(F.lit(1)).alias("m"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"))
     glob = dx.agg(F.sum("m").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
     step = F.when(F.col("hi") > F.col("lo"), (F.col("hi") - F.col("lo")) / (points - 1)).otherwise(0.0)
     grid_vals = attach_scalars(dx, glob).select(
-        "x", "m", "sy", "n", "lo", step.alias("step"), F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+        "x", "m", "sy", "syy", "n", "lo", step.alias("step"), F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     grid_vals = grid_vals.withColumn("g", F.col("lo") + (F.col("point") - 1) * F.col("step")).withColumn(
         "dist", F.abs(F.col("x") - F.col("g")))
     q = F.greatest(F.lit(1), F.floor(F.lit(span) * F.col("n")))
@@ -99,15 +105,28 @@ def loess_trend(df: DataFrame, x: str, y: str, points: int = 80, span: float = 0
     wts = wts.withColumn("w", w).where(F.col("w") > 0).withColumn("u", u)
     s = {j: F.sum(F.col("m") * F.col("w") * F.pow(F.col("u"), j)).alias(f"s{j}") for j in range(5)}
     t = {j: F.sum(F.col("sy") * F.col("w") * F.pow(F.col("u"), j)).alias(f"t{j}") for j in range(3)}
-    sums = wts.groupBy("point").agg(*s.values(), *t.values(), F.count(F.lit(1)).alias("nx"), F.first("g").alias("g"))
-    S = {j: F.col(f"s{j}") for j in range(5)}
-    T = {j: F.col(f"t{j}") for j in range(3)}
-    det = S[0] * (S[2] * S[4] - S[3] * S[3]) - S[1] * (S[1] * S[4] - S[2] * S[3]) + S[2] * (S[1] * S[3] - S[2] * S[2])
-    det0 = T[0] * (S[2] * S[4] - S[3] * S[3]) - S[1] * (T[1] * S[4] - S[3] * T[2]) + S[2] * (T[1] * S[3] - S[2] * T[2])
-    fit = F.when(F.col("nx") >= 3, F.try_divide(det0, det))
+    v = {j: F.sum(F.col("m") * F.col("w") * F.col("w") * F.pow(F.col("u"), j)).alias(f"v{j}") for j in range(5)} if band else {}
+    yy = [F.sum(F.col("syy") * F.col("w")).alias("yy")] if band else []
+    sums = wts.groupBy("point").agg(*s.values(), *t.values(), *v.values(), *yy, F.count(F.lit(1)).alias("nx"))
+    S, T, V = ([F.col(f"{name}{j}") for j in range(n)] for name, n in (("s", 5), ("t", 3), ("v", 5)))
+    # Adjugate of the matrix of weighted moments; the product with T over the determinant solves the fit.
+    adj = [[S[2] * S[4] - S[3] * S[3], S[2] * S[3] - S[1] * S[4], S[1] * S[3] - S[2] * S[2]],
+           [S[2] * S[3] - S[1] * S[4], S[0] * S[4] - S[2] * S[2], S[1] * S[2] - S[0] * S[3]],
+           [S[1] * S[3] - S[2] * S[2], S[1] * S[2] - S[0] * S[3], S[0] * S[2] - S[1] * S[1]]]
+    det = sum(S[j] * adj[0][j] for j in range(3))
+    solved = [sum(adj[i][j] * T[j] for j in range(3)) for i in range(3)]
+    enough = F.col("nx") >= 3
+    columns = {"fit": F.when(enough, F.try_divide(solved[0], det))}
+    if band:
+        spent = sum(adj[i][j] * V[i + j] for i in range(3) for j in range(3)) / det
+        residual = F.greatest(F.col("yy") - sum(solved[j] * T[j] for j in range(3)) / det, F.lit(0.0))
+        shares = sum(adj[0][i] * adj[0][j] * V[i + j] for i in range(3) for j in range(3)) / (det * det)
+        left = S[0] - spent
+        columns["half"] = F.when(enough & (det != 0) & (left > 1e-9 * S[0]), Z_975 * F.sqrt(residual / left * shares))
     all_points = grid_vals.select("point", "g").distinct()
-    out = all_points.join(sums.select("point", fit.alias("fit")), "point", "left")
-    return out.select(F.col("point").cast("int").alias("point"), F.col("g").alias("x"), "fit")
+    out = all_points.join(sums.select("point", *[c.alias(name) for name, c in columns.items()]), "point", "left")
+    edges = [(F.col("fit") - F.col("half")).alias("low"), (F.col("fit") + F.col("half")).alias("high")] if band else []
+    return out.select(F.col("point").cast("int").alias("point"), F.col("g").alias("x"), "fit", *edges)
 
 
 def standardize(df: DataFrame, value: str, by: Sequence[str], name: str = "z") -> DataFrame:

@@ -107,6 +107,62 @@ def attendance_points_trend(spark: SparkSession, data_dir: str, points: int = 80
     return loess_trend(pairs, "lagged_points", "mean_attendance", points, span)
 
 
+TABLE_COLUMNS = ("played", "wins", "draws", "losses", "goals_for", "goals_against", "goal_difference", "points")
+
+
+def team_results(matches: DataFrame) -> DataFrame:
+    """Two rows per played match, one for each side: its goals and the other side's.
+
+    A match is played when both scores are known. Copies of a match count once.
+    """
+    played = matches.dropDuplicates(["match_id"]).where(
+        F.col("home_team_score").isNotNull() & F.col("away_team_score").isNotNull())
+    sides = [F.struct(F.col(f"{own}_team_id").alias("team_id"), F.col(f"{own}_team_score").alias("goals_for"),
+                      F.col(f"{other}_team_score").alias("goals_against"))
+             for own, other in (("home", "away"), ("away", "home"))]
+    return played.select("division", "season", "tier", F.inline(F.array(*sides)))
+
+
+def rebuilt_tables(matches: DataFrame, standings: DataFrame) -> DataFrame:
+    """League tables computed from the results, compared with the stored ones.
+
+    Results and stored rows are stacked and grouped by team, so a team that only one of them knows
+    keeps its row, and null keys match each other.
+
+    Returns:
+        One row per division, season, tier and team: ``TABLE_COLUMNS`` from the results, with 3 points
+        for a win, 1 for a draw and the stored adjustment, and ``differing``: those columns whose
+        stored value is another, null without a stored row.
+    """
+    keys = ["division", "season", "tier", "team_id"]
+    results, stored = team_results(matches), standings.select(
+        *keys, F.struct(*TABLE_COLUMNS, "point_adjustment").alias("stored"))
+    both = results.unionByName(stored, allowMissingColumns=True)
+    margin = F.col("goals_for") - F.col("goals_against")
+    found = both.groupBy(*keys).agg(
+        F.count(margin).alias("played"), F.count_if(margin > 0).alias("wins"), F.count_if(margin == 0).alias("draws"),
+        F.count_if(margin < 0).alias("losses"), F.coalesce(F.sum("goals_for"), F.lit(0)).alias("goals_for"),
+        F.coalesce(F.sum("goals_against"), F.lit(0)).alias("goals_against"), F.max("stored").alias("stored"))
+    points = 3 * F.col("wins") + F.col("draws") + F.coalesce("stored.point_adjustment", F.lit(0))
+    found = found.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against")).withColumn("points", points)
+    other = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"stored.{c}")), c) for c in TABLE_COLUMNS]))
+    return found.select(*keys, *TABLE_COLUMNS, F.when(F.col("stored").isNotNull(), other).alias("differing"))
+
+
+def league_table_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild every season's league table from the results and compare it with the stored standings.
+
+    Writes ``tables`` and, for the teams whose stored row differs or is missing, ``differences``
+    under ``output_dir``. Returns the rebuilt tables as written.
+    """
+    out = output_dir or scratch_path(spark, "league_table_rebuild")
+    rebuilt_tables(read_table(spark, data_dir, "league_matches"), read_table(spark, data_dir, "league_standings")).write.parquet(
+        f"{out}/tables")
+    tables = spark.read.parquet(f"{out}/tables")
+    tables.where(F.col("differing").isNull() | (F.size("differing") > 0)).write.parquet(f"{out}/differences")
+    return tables
+
+
 def league_panel_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attendance, standings, trend and association end to end; returns the association rows."""
     out = output_dir or scratch_path(spark, "league_panel_report")
@@ -117,7 +173,7 @@ def league_panel_report(spark: SparkSession, data_dir: str, output_dir: str | No
     pairs = lagged_pairs(matches, standings)
     pairs.write.parquet(f"{out}/pairs")
     pairs = spark.read.parquet(f"{out}/pairs")
-    loess_trend(pairs, "lagged_points", "mean_attendance").write.parquet(f"{out}/trend")
+    loess_trend(pairs, "lagged_points", "mean_attendance", band=True).write.parquet(f"{out}/trend")
     return association_frame(pairs)
 
 
@@ -147,3 +203,24 @@ SELECT division, season, team_id, team, position, points, goal_difference, gd_or
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + points AS BIGINT) AS points_upper
 FROM j
 """
+
+# Reference SQL (DuckDB): league tables rebuilt from the results, with the stored columns that differ.
+LEAGUE_TABLE_REBUILD_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (match_id) * FROM league_matches),
+p AS (SELECT * FROM m WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL),
+t AS (SELECT division, season, tier, home_team_id AS team_id, home_team_score AS f, away_team_score AS a FROM p
+      UNION ALL SELECT division, season, tier, away_team_id, away_team_score, home_team_score FROM p),
+g AS (SELECT division, season, tier, team_id, count(*) AS played, count(*) FILTER (f > a) AS wins,
+             count(*) FILTER (f = a) AS draws, count(*) FILTER (f < a) AS losses, CAST(sum(f) AS BIGINT) AS goals_for,
+             CAST(sum(a) AS BIGINT) AS goals_against FROM t GROUP BY ALL),
+s AS (SELECT DISTINCT * FROM league_standings),
+j AS (SELECT division, season, tier, team_id, {", ".join(f"coalesce(g.{c}, 0) AS {c}" for c in TABLE_COLUMNS[:6])},
+             coalesce(g.goals_for - g.goals_against, 0) AS goal_difference,
+             coalesce(3 * g.wins + g.draws, 0) + coalesce(s.point_adjustment, 0) AS points, s.team_id IS NOT NULL AS known,
+             {", ".join(f"s.{c} AS stored_{c}" for c in TABLE_COLUMNS)}
+      FROM g FULL JOIN s USING (division, season, tier, team_id))
+SELECT division, season, tier, team_id, {", ".join(TABLE_COLUMNS)}, CASE WHEN known THEN list_filter(
+       [{", ".join(f"CASE WHEN {c} IS DISTINCT FROM stored_{c} THEN '{c}' END" for c in TABLE_COLUMNS)}],
+       lambda x: x IS NOT NULL) END AS differing
+FROM j
+"""

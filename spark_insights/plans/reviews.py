@@ -262,17 +262,20 @@ def light_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_tokens_frame(r: DataFrame, contractions: list[tuple[str, str]], lemmas: DataFrame,
-                       stopwords: DataFrame) -> DataFrame:
-    """(review_id, pos, token) after expansion, punctuation removal, lemmas and stop words."""
+                       stopwords: DataFrame, key: str = "review_id") -> DataFrame:
+    """(key, pos, token) after expansion, punctuation removal, lemmas and stop words.
+
+    Every token carries its review's ``key``, so counts by class or product need no join back.
+    """
     arr = T.heavy_token_array(T.light_clean("text"), contractions)
-    toks = T.tokenize_array(r.where(F.col("text").isNotNull()), "review_id", arr)
+    toks = T.tokenize_array(r.where(F.col("text").isNotNull()), key, arr)
     return T.remove_stopwords(T.lemmatize(toks, lemmas), stopwords)
 
 
-def heavy_tokens(spark: SparkSession, data_dir: str, r: DataFrame | None = None) -> DataFrame:
+def heavy_tokens(spark: SparkSession, data_dir: str, r: DataFrame | None = None, key: str = "review_id") -> DataFrame:
     r = reviews(spark, data_dir) if r is None else r
     return heavy_tokens_frame(r, contraction_pairs(spark, data_dir), word_list(spark, data_dir, "lemma"),
-                              word_list(spark, data_dir, "stop_snowball"))
+                              word_list(spark, data_dir, "stop_snowball"), key)
 
 
 def heavy_clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,16 +306,44 @@ def classed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms_by_score_class(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """The most frequent cleaned tokens in low- and high-score reviews, ties kept."""
-    r = classed_reviews(spark, data_dir)
-    toks = heavy_tokens(spark, data_dir, r.select("review_id", "text")).join(r.select("review_id", "class"), "review_id")
+    toks = heavy_tokens(spark, data_dir, classed_reviews(spark, data_dir), "class")
     freq = materialize(T.frequencies(toks, "token", ["class"]))
     return competition_rank(freq, "n", ["class"]).where(F.col("rank") <= n).select("class", "token", "n", "rank")
 
 
-def bigrams_frame(spark: SparkSession, data_dir: str, r: DataFrame, clean: bool = True) -> DataFrame:
-    """(review_id, pos, word1, word2) of light-cleaned words; stop pairs dropped and lemmatized if ``clean``."""
-    words = T.word_arrays(r.where(F.col("text").isNotNull()), "review_id", T.light_clean("text"))
-    pairs = T.adjacent_pairs(words, "review_id")
+def keyness_frame(tokens: DataFrame) -> DataFrame:
+    """How strongly each token sets low-score reviews apart from high-score ones (log-likelihood ratio).
+
+    The counts of both classes are compared with those expected if the token were equally frequent in
+    both. The sign is negative for tokens that are more frequent in high-score reviews.
+
+    Args:
+        tokens: ``class`` ('low' or 'high') and ``token``, one row per occurrence.
+
+    Returns:
+        ``token``, ``low_n``, ``high_n`` and ``keyness``, rounded to 4 decimals.
+    """
+    counts = materialize(tokens.groupBy("token").agg(
+        F.count_if(F.col("class") == "low").alias("low_n"), F.count_if(F.col("class") == "high").alias("high_n")))
+    totals = counts.agg(F.sum("low_n").cast("double").alias("low"), F.sum("high_n").cast("double").alias("high"))
+    share = (F.col("low_n") + F.col("high_n")) / (F.col("low") + F.col("high"))
+
+    def part(n: str, total: str):
+        return F.when(F.col(n) > 0, F.col(n) * F.ln(F.col(n) / (F.col(total) * share))).otherwise(0.0)
+    more_in_high = F.col("high_n") * F.col("low") > F.col("low_n") * F.col("high")
+    keyness = 2 * (part("low_n", "low") + part("high_n", "high")) * F.when(more_in_high, -1).otherwise(1)
+    return attach_scalars(counts, totals).select("token", "low_n", "high_n", F.round(keyness, 4).alias("keyness"))
+
+
+def distinctive_terms_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cleaned words set low-score reviews apart from high-score ones."""
+    return keyness_frame(heavy_tokens(spark, data_dir, classed_reviews(spark, data_dir), "class"))
+
+
+def bigrams_frame(spark: SparkSession, data_dir: str, r: DataFrame, clean: bool = True, key: str = "review_id") -> DataFrame:
+    """(key, pos, word1, word2) of light-cleaned words; stop pairs dropped and lemmatized if ``clean``."""
+    words = T.word_arrays(r.where(F.col("text").isNotNull()), key, T.light_clean("text"))
+    pairs = T.adjacent_pairs(words, key)
     if clean:
         pairs = T.filter_pairs_by_stopwords(pairs, word_list(spark, data_dir, "stop_snowball"))
         pairs = T.lemmatize_pairs(pairs, word_list(spark, data_dir, "lemma"))
@@ -333,8 +364,7 @@ def raw_bigram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_bigrams_by_score_class(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """The most frequent cleaned bigrams in low- and high-score reviews, ties kept."""
-    r = classed_reviews(spark, data_dir)
-    pairs = bigrams_frame(spark, data_dir, r.select("review_id", "text")).join(r.select("review_id", "class"), "review_id")
+    pairs = bigrams_frame(spark, data_dir, classed_reviews(spark, data_dir), key="class")
     freq = materialize(pairs.groupBy("class", F.concat_ws(" ", "word1", "word2").alias("bigram")).agg(
         F.count(F.lit(1)).alias("n")))
     return competition_rank(freq, "n", ["class"]).where(F.col("rank") <= n).select("class", "bigram", "n", "rank")
@@ -452,6 +482,30 @@ def afinn_document_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         "review_id", "matches", "sentiment", "direction")
 
 
+def product_sentiment_frame(r: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """Reviews per product and the mean of their sentiments; the most-reviewed product is ``hot``.
+
+    Args:
+        r: ``review_id`` and ``product_id``, one row per review.
+        sentiments: ``review_id`` and ``sentiment`` of the reviews that have one.
+
+    Returns:
+        ``product_id``, ``reviews``, ``scored`` (those with a sentiment), ``mean_sentiment`` (null if
+        there are none) and ``hot``, true for one product, ties to the smallest id.
+    """
+    products = materialize(r.join(sentiments.select("review_id", "sentiment"), "review_id", "left").groupBy("product_id").agg(
+        F.count("*").alias("reviews"), F.count("sentiment").alias("scored"), F.avg("sentiment").alias("mean_sentiment")))
+    top = products.agg(F.min(F.struct((-F.col("reviews")).alias("n"), "product_id")).alias("top"))
+    return attach_scalars(products, top).select(
+        "product_id", "reviews", "scored", "mean_sentiment", F.col("product_id").eqNullSafe(F.col("top.product_id")).alias("hot"))
+
+
+def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review sentiment and number of reviews per product."""
+    r = reviews(spark, data_dir).select("review_id", "product_id")
+    return product_sentiment_frame(r, afinn_document_sentiment(spark, data_dir))
+
+
 def sentiment_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of review sentiment per trimmed star score: mean, SD and box statistics."""
     r = reviews(spark, data_dir)
@@ -483,6 +537,19 @@ def cleaning_sensitivity(spark: SparkSession, data_dir: str, n: int = 25) -> Dat
     return heavy.join(light, "word", "full").select("word", "heavy_n", "heavy_rank", "light_n", "light_rank")
 
 
+def topic_cleaning_sensitivity(spark: SparkSession, data_dir: str, k: int = 15, seed: int = 2025, top: int = 15,
+                               max_iter: int = 20) -> DataFrame:
+    """Top terms of two topic models, on heavily and on lightly cleaned reviews, to see what cleaning changes."""
+    r = reviews(spark, data_dir)
+    words = {"heavy": (heavy_tokens(spark, data_dir, r), "token"), "light": (light_words(r), "word")}
+    out = None
+    for cleaning, (tokens, col) in words.items():
+        model, vocabulary = fit_topics(materialize(T.term_counts(tokens, "review_id", col)), "review_id", k, seed, max_iter)
+        terms = topic_terms(model, vocabulary, top).select(F.lit(cleaning).alias("cleaning"), "topic", "rank", "term", "beta")
+        out = terms if out is None else out.unionByName(terms)
+    return out
+
+
 def review_text_mining_report(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                               sample_size: int = 10_000, seed: int = 22) -> DataFrame:
     """The text-mining notebook end to end over a seeded sample of parsed feed records.

@@ -21,6 +21,7 @@ from spark_insights.operators.clustering import (
 )
 from spark_insights.operators.profile import balance_table, level_counts, skim
 from spark_insights.operators.quantiles import box_stats
+from spark_insights.operators.regression import fit_logistic
 from spark_insights.operators.rows import as_category, rank_from
 from spark_insights.session import materialize, scratch_path
 from spark_insights.sources.tables import SPEND_CATEGORIES, read_table
@@ -286,6 +287,56 @@ def weekly_brand_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_within(v, ["week"], "brand", count_name="visits").select("week", "brand", "visits", "share")
 
 
+MIX_VARIABLES = ("brand", "gender", "age_bins", "educ", "income_level")
+
+
+def customer_mix_frame(visits: DataFrame) -> DataFrame:
+    """Who shops each week: visits per level of the brand and the demographics, and their share of the week.
+
+    Undeclared levels of income, age and education count as null, which is a level of its own.
+
+    Returns:
+        ``week``, ``variable`` (one of ``MIX_VARIABLES``), ``level``, ``visits`` and ``share``.
+    """
+    v = visits
+    for col, levels in DECLARED.items():
+        v = as_category(v, col, levels)
+    counts = level_counts(v.select("week", *MIX_VARIABLES), ["week"], MIX_VARIABLES)
+    return counts.select("week", "variable", "level", F.col("n").alias("visits"), (F.col("pct") / 100).alias("share"))
+
+
+def store_dashboard_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 7,
+                           starts: int = 25, seed: int = 2025) -> DataFrame:
+    """The store dashboard end to end; returns the weekly customer mix.
+
+    Writes under ``output_dir``: headline figures, grocery spend per category with its density, spend by
+    each demographic, descriptives of all customers, visits and children by brand, weekly traffic per
+    brand, and the diet segments' profiles, heat map and demographic balance. The segments are fitted
+    once for all three tables.
+    """
+    from spark_insights.plans.retail import _write_reports
+    out = output_dir or scratch_path(spark, "store_dashboard_report")
+    visits = read_table(spark, data_dir, "store_visits")
+    versions = materialize(versions_frame(visits))
+    labels, shares, _, _ = _labels_and_shares(spark, data_dir, k, starts, seed)
+    profiles = materialize(profiles_frame(labels, shares))
+    reports = {
+        "headline_figures": customer_kpis(spark, data_dir),
+        "category_spend": category_spend_summary(spark, data_dir),
+        "category_spend_density": category_spend_density(spark, data_dir),
+        **{f"spend_by_{by}": spend_by_demographic(spark, data_dir, by) for by in ("income_level", "gender", "age_bins", "educ")},
+        "customer_descriptives": balance_table(versions, [], DEMOGRAPHICS, VISIT_NUMERICS),
+        "visits_by_brand": visits_by_brand_box(spark, data_dir),
+        "weekly_brand_traffic": weekly_brand_traffic(spark, data_dir),
+        "segment_profiles": profiles,
+        "segment_heatmap": heatmap_frame(profiles),
+        "segment_demographics": balance_by_cluster(labels, versions),
+        "weekly_customer_mix": customer_mix_frame(visits),
+    }
+    _write_reports(spark, reports, out)
+    return spark.read.parquet(f"{out}/weekly_customer_mix")
+
+
 def visits_by_brand_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of visits and children per customer version, by brand."""
     versions = versions_frame(read_table(spark, data_dir, "store_visits"))
@@ -313,6 +364,32 @@ def visits_skim(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> D
     return skim(read_table(spark, data_dir, "store_visits"), by)
 
 
+def store_choice_frame(visits: DataFrame) -> DataFrame:
+    """Estimate how the stores' distances and ratings drive the choice of the first store.
+
+    Logistic regression over all visits with a known choice, both distances and both ratings; a
+    repeated visit counts each time.
+
+    Returns:
+        A row per term (``intercept``, ``distance``, ``rating``; the latter two as store 1 minus store 2)
+        with ``coefficient`` in log-odds and ``std_error``, both null without a unique finite estimate,
+        and the number of ``visits``.
+    """
+    def gap(name: str):
+        return nan_to_null(f"store1_{name}") - nan_to_null(f"store2_{name}")
+    known = visits.where(F.col("store_choice").isin("store1", "store2")).select(
+        (F.col("store_choice") == "store1").alias("first"), gap("dist").alias("distance"), gap("rtg").alias("rating")).dropna()
+    fit = fit_logistic(materialize(known), "first", ["distance", "rating"])
+    none = (None,) * 3
+    rows = zip(("intercept", "distance", "rating"), fit.coefficients or none, fit.std_errors or none, (fit.rows,) * 3)
+    return visits.sparkSession.createDataFrame(list(rows), "term string, coefficient double, std_error double, visits long")
+
+
+def store_choice_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How distance and rating drive which of the two stores a customer visits."""
+    return store_choice_frame(read_table(spark, data_dir, "store_visits"))
+
+
 def _spend_long_sql() -> str:
     parts = " UNION ALL ".join(
         f"SELECT cust_id, '{c}' AS category, CASE WHEN CAST(purch_{c} AS VARCHAR) = 'nan' THEN NULL ELSE purch_{c} END AS v "
@@ -460,3 +537,12 @@ SELECT brand, variable, NULL AS level, n, NULL::DOUBLE AS pct, mean, sd FROM nm
 
 # Reference SQL (DuckDB): balance table of customer versions by brand.
 VISIT_DEMOGRAPHICS_BALANCE_SQL = _balance_sql()
+
+# Reference SQL (DuckDB): visits per week and level of each customer variable, with their share of the week.
+CUSTOMER_MIX_SQL = f"""
+WITH v AS (SELECT week, brand, gender, {", ".join(f"CASE WHEN {c} IN {levels} THEN {c} END AS {c}" for c, levels in DECLARED.items())}
+           FROM store_visits),
+l AS ({" UNION ALL ".join(f"SELECT week, '{c}' AS variable, {c} AS level FROM v" for c in MIX_VARIABLES)})
+SELECT week, variable, level, count(*) AS visits, count(*) / sum(count(*)) OVER (PARTITION BY week, variable) AS share
+FROM l GROUP BY week, variable, level
+"""

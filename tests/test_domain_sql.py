@@ -17,6 +17,8 @@ CASES = [
     (segments, "VISITS_BY_BRAND_BOX_SQL", segments.visits_by_brand_box, ["brand", "variable"]),
     (segments, "SPEND_BY_DEMOGRAPHIC_SQL", segments.spend_by_demographic, ["level"]),
     (segments, "VISIT_DEMOGRAPHICS_BALANCE_SQL", segments.visit_demographics_balance, ["brand", "variable", "level"]),
+    (segments, "CUSTOMER_MIX_SQL", lambda spark, d: segments.customer_mix_frame(segments.read_table(spark, d, "store_visits")),
+     ["week", "variable", "level"]),
     (league, "TEAM_SEASON_ATTENDANCE_SQL", league.team_season_attendance, ["division", "season", "team"]),
     (league, "SEASON_STANDINGS_SQL", league.season_standings, ["division", "season", "team_id"]),
 ]

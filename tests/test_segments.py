@@ -109,7 +109,7 @@ def test_topics_recover_planted_vocabularies(spark):
             rows.append((d, w, 1 + (d + j) % 3))
     counts = spark.createDataFrame(rows, "doc long, term string, n long")
     model, vocab = fit_topics(counts, "doc", k=2, seed=7, max_iter=30)
-    assert vocab == sorted(a + b)
+    assert {r.term for r in vocab.collect()} == {*a, *b} and {r["index"] for r in vocab.collect()} == {*range(8)}
     matrix = model.topicsMatrix().toArray()
     assert all(abs(s - 1) < 1e-9 for s in (matrix / matrix.sum(axis=0)).sum(axis=0))
     terms = topic_terms(model, vocab, top=4).collect()
@@ -208,3 +208,25 @@ def test_topics_do_not_depend_on_layout(spark):
         out = topic_terms(*fit_topics(laid_out, "doc", k=3, seed=7, max_iter=5, partition_docs=20), top=4).collect()
         found.append([(r.topic, r["rank"], r.term, round(r.beta, 9)) for r in out])
     assert len(found[0]) == 12 and found[0] == found[1]
+
+
+def test_store_dashboard_report(spark, sf, tmp_path):
+    out = tmp_path / "report"
+    mix = S.store_dashboard_report(spark, sf, str(out), k=3, starts=2).toPandas()
+    visits = S.read_table(spark, sf, "store_visits").toPandas()
+    weeks = visits.groupby("week").size()
+    for (week, _), rows in mix.groupby(["week", "variable"]):
+        assert rows.visits.sum() == weeks[week] and rows.share.sum() == pytest.approx(1)
+    written = {p.name for p in out.iterdir()}
+    assert len(written) == 14 and all(spark.read.parquet(str(out / name)).count() for name in written)
+    assert spark.read.parquet(str(out / "segment_profiles")).select("cluster").distinct().count() == 3
+
+
+def test_topics_of_two_cleanings(spark, sf):
+    from spark_insights.plans import reviews as R
+    got = R.topic_cleaning_sensitivity(spark, sf, k=3, top=15, max_iter=2).toPandas()
+    stop = {r.word for r in R.word_list(spark, sf, "stop_snowball").collect()}
+    assert len(got) == 2 * 3 * 15 and not stop & set(got[got.cleaning == "heavy"].term) and stop & set(got[got.cleaning == "light"].term)
+    for _, rows in got.sort_values("rank").groupby(["cleaning", "topic"]):
+        assert rows["rank"].tolist() == [*range(1, 16)] and rows.term.is_unique
+        assert rows.beta.is_monotonic_decreasing and rows.beta.sum() <= 1

@@ -119,6 +119,40 @@ def test_loess_brute_force(spark):
         assert r.fit == pytest.approx(_loess_reference(x, y, r.x), rel=1e-6, abs=1e-6)
 
 
+def test_loess_band_brute_force(spark):
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 30, 200).astype(float)
+    y = x * x / 50 + rng.normal(0, 1 + x / 10, 200)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    for r in loess_trend(df, "x", "y", points=9, span=0.6, band=True).collect():
+        distance = np.abs(x - r.x)
+        w = np.clip(1 - (distance / np.sort(distance)[int(0.6 * 200) - 1]) ** 3, 0, None) ** 3
+        X = np.column_stack([np.ones(200), x - r.x, (x - r.x) ** 2])
+        A = np.linalg.inv((X.T * w) @ X)
+        rows = A @ (X.T * w)  # how each point enters the coefficients
+        beta = rows @ y
+        variance = (w * (y - X @ beta) ** 2).sum() / (w.sum() - np.trace(A @ ((X.T * w * w) @ X)))
+        half = 1.959964 * np.sqrt(variance * (rows[0] ** 2).sum())
+        assert (r.fit, r.low, r.high) == pytest.approx((beta[0], beta[0] - half, beta[0] + half), rel=1e-6)
+    exact = loess_trend(df.limit(3), "x", "y", points=2, band=True).collect()
+    assert all(r.low is None for r in exact)
+
+
+def test_density_of_many_values_and_far_outliers(spark):
+    rng = np.random.default_rng(5)
+    v = np.concatenate([rng.normal(0, 1, 3000), [40.0, 1e6]])
+    frame = spark.createDataFrame([(float(a), "g") for a in v] + [(2.0, None)] * 3 + [(1.0, "one")], "x double, k string")
+    got = density(frame, "x", ["k"], points=200_001).where("k = 'g' AND x BETWEEN -4 AND 45").toPandas()
+    direct = np.exp(-((got.x.to_numpy()[:, None] - v[None]) / got.bw[0]) ** 2 / 2).sum(axis=1) / (len(v) * got.bw[0] * np.sqrt(2 * np.pi))
+    assert len(got) > 5 and np.abs(got.density - direct).max() < 1e-9
+    fine = density(frame.where("x < 50"), "x", ["k"])
+    rows = fine.where("k = 'g'").toPandas()
+    v = v[v < 50]
+    direct = np.exp(-((rows.x.to_numpy()[:, None] - v[None]) / rows.bw[0]) ** 2 / 2).sum(axis=1) / (len(v) * rows.bw[0] * np.sqrt(2 * np.pi))
+    assert len(rows) == 512 and np.abs(rows.density - direct).max() < 1e-12
+    assert fine.where("k = 'one'").count() == 0 and fine.where("k IS NULL").count() == 512
+
+
 def test_width_histogram_keeps_empty_bins(spark):
     df = spark.createDataFrame([(1,), (2,), (12,)], "c long")
     out = width_histogram(df, "c", 5.0).orderBy("lower").collect()

@@ -224,3 +224,29 @@ def test_top_terms_by_class_brute_force(spark, sf):
                 expected[(c, tok)] = (n, rank)
     got = {(r["class"], r.token): (r.n, r["rank"]) for r in R.top_terms_by_score_class(spark, sf).collect()}
     assert got == expected
+
+
+def test_keyness_by_hand(spark):
+    words = [("low", "a")] * 10 + [("low", "b")] * 90 + [("high", "a")] * 10 + [("high", "c")] * 290
+    frame = spark.createDataFrame(words, "class string, token string")
+    got = {r.token: r for r in R.keyness_frame(frame).collect()}
+    assert tuple(got["a"]) == ("a", 10, 10, 5.7536)
+    assert (got["b"].low_n, got["b"].high_n, got["c"].low_n) == (90, 0, 0)
+    swapped = R.keyness_frame(frame.replace({"low": "high", "high": "low"}, subset="class")).collect()
+    assert {r.token: -r.keyness for r in swapped} == {t: r.keyness for t, r in got.items()}
+
+
+def test_keyness_on_tables(spark, sf):
+    top = R.top_terms_by_score_class(spark, sf).collect()
+    counts = {r.token: {"low": r.low_n, "high": r.high_n} for r in R.distinctive_terms_by_score(spark, sf).collect()}
+    assert all(counts[r.token][r["class"]] == r.n for r in top)
+
+
+def test_product_sentiment(spark, sf):
+    reviews = spark.createDataFrame([(1, "p"), (2, "p"), (3, "p"), (4, "a"), (5, None), (6, "b"), (7, "b"), (8, "b")], "review_id long, product_id string")
+    scores = spark.createDataFrame([(1, 3.0), (2, -1.0), (5, 2.0)], "review_id long, sentiment double")
+    got = {tuple(r) for r in R.product_sentiment_frame(reviews, scores).collect()}
+    assert got == {("p", 3, 2, 1.0, False), ("a", 1, 0, None, False), (None, 1, 1, 2.0, False), ("b", 3, 0, None, True)}
+    products = R.product_sentiment(spark, sf).toPandas()
+    assert products.reviews.sum() == R.reviews(spark, sf).count() and products.hot.sum() == 1
+    assert products.scored.sum() == R.afinn_document_sentiment(spark, sf).count()
