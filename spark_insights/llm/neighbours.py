@@ -7,15 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Sorted arrays per block, and bits of each hash string (at most 63).
-TREES, BITS = 32, 32
+#: Sorted arrays per block, and bits of each hash string (at most 62).
+TREES, BITS = 128, 32
 
-#: Share of a block's vectors that a query looks at, at least. Vectors whose neighbours stand
-#: out need far less; this keeps recall above 0.9 where the nearest have a cosine of just 0.4.
-LOOK = 0.6
-
-#: Vectors that a query looks at in any block; smaller blocks are searched whole.
-LEAST_LOOK = 2000
+#: Rows that a query compares itself with in each block: this share of the block, and so many for
+#: each neighbour wanted. Vectors whose neighbours stand out need far less; this keeps recall above
+#: 0.9 where the nearest have a cosine of just 0.4.
+LOOK, LOOK_PER_NEIGHBOUR = 0.35, 10
 
 #: Vectors of a block, and queries that visit a block together.
 BLOCK_ROWS, QUERY_ROWS = 8192, 4096
@@ -26,15 +24,15 @@ class Forest:
 
     def __init__(self, vectors: np.ndarray, seed: int = 7):
         self.centre = vectors.mean(axis=0)
-        self.planes = np.random.default_rng(seed).normal(size=(vectors.shape[1], TREES * BITS)).astype(np.float32)
+        self.planes = np.random.default_rng(seed).normal(size=(TREES, vectors.shape[1], BITS)).astype(np.float32)
         hashes = self.hash(vectors)
-        self.order = np.argsort(hashes, axis=1, kind="stable")
+        self.order = np.argsort(hashes, axis=1, kind="stable").astype(np.int32)
         self.sorted = np.take_along_axis(hashes, self.order, axis=1)
 
     def hash(self, vectors: np.ndarray) -> np.ndarray:
         """A string of bits per tree (rows) and vector: on which side of random planes it lies."""
-        sides = ((vectors - self.centre).astype(np.float32) @ self.planes > 0).reshape(len(vectors), TREES, BITS)
-        return (sides @ (1 << np.arange(BITS, dtype=np.int64)[::-1])).T
+        off, places = (vectors - self.centre).astype(np.float32), 1 << np.arange(BITS, dtype=np.int64)[::-1]
+        return np.array([(off @ planes > 0) @ places for planes in self.planes])
 
     def candidates(self, queries: np.ndarray, least: int) -> list[np.ndarray]:
         """Rows that share a long prefix with each query.
@@ -63,7 +61,7 @@ class Forest:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     """Rows with an id and a vector of finite numbers that are not all zero, as doubles."""
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.size("embedding").alias("length"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where("vec_id IS NOT NULL").where(finite & F.exists("embedding", lambda x: x != 0))
 
@@ -80,14 +78,13 @@ def _search(k: int):
         if len(rows) and len(queries):
             # Blocks are put in order, so that a repeated task finds the same neighbours.
             (ids, vectors), (names, asked) = _matrix(rows.sort_by("vec_id")), _matrix(queries)
-            near = asked @ vectors.T
-            least = min(len(ids), max(LEAST_LOOK, int(LOOK * len(ids))))
-            for name, query, rough, seen in zip(names, asked, near, Forest(vectors).candidates(asked, least)):
+            least = min(len(ids), int(LOOK * len(ids)) + LOOK_PER_NEIGHBOUR * k + 1)
+            for name, query, seen in zip(names, asked, Forest(vectors).candidates(asked, least)):
                 seen = seen[ids[seen] != name]
-                if len(seen) > k:  # equal vectors may differ by rounding here, so ties stay in
-                    limit = np.partition(rough[seen], -k)[-k]
-                    seen = seen[rough[seen] >= limit - 1e-9 * (1 + abs(limit))]
-                score = (vectors[seen] * query).sum(axis=1)
+                score = np.einsum("ij,j->i", vectors[seen], query)  # equal vectors get equal scores
+                if len(seen) > k:
+                    near = score >= np.partition(score, -k)[-k]
+                    seen, score = seen[near], score[near]
                 best = np.lexsort((ids[seen], -score))[:k]
                 out["query_id"].append(np.full(len(best), name))
                 out["vec_id"].append(ids[seen][best])
@@ -102,11 +99,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     """The ``k`` vectors with the largest inner product found for each query.
 
     Vectors are dealt into blocks of bounded size, each with a forest of its own, and every
-    query visits every block, so recall does not fall as the table grows. A block returns ``k``
-    rows per query. Scores are exact, in double precision.
+    query visits every block, so recall does not fall as the table grows. In a block it is compared
+    only with the rows that the forest proposes, and the best ``k`` are returned. Scores are exact,
+    in double precision.
 
     Args:
-        vectors: ``vec_id`` (whole number), ``embedding`` (array of numbers, all of one length).
+        vectors: ``vec_id`` (whole number), ``embedding`` (array of numbers). Vectors of different lengths
+            are never neighbours.
         queries: the same columns; a query never finds rows with its own ``vec_id``. Of repeated
             queries one is answered.
 
@@ -123,7 +122,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     rows = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("visit", every(visits))
     asked = queries.withColumn("visit", F.pmod(F.xxhash64("vec_id"), F.lit(visits)).cast("int")).withColumn("block", every(blocks))
-    pairs = rows.groupBy("block", "visit").cogroup(asked.groupBy("block", "visit"))
+    pairs = rows.groupBy("length", "block", "visit").cogroup(asked.groupBy("length", "block", "visit"))
     found = pairs.applyInArrow(_search(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -15,16 +15,62 @@ from pyspark.sql.functions import arrow_udf
 
 _RECORD = "record_type string, record_id string, refers_to string, header string, block binary"
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.I | re.S)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|title|body|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
+#: Elements whose content is never shown, those that begin a new line, and table cells.
+_HIDDEN = {"script", "style", "template", "noscript"}
+_BLOCKS = set(
+    "p div br li ul ol dl dt dd tr table h1 h2 h3 h4 h5 h6 article section nav main aside header footer title body pre blockquote hr form".split()
+)
+_CELLS = {"td", "th"}
+
+_MARKUP = re.compile(r"<(?:!--|[!?]|/?([a-zA-Z][^\s/>]*)|/)")
+_TAG_END = re.compile(r">|=\s*+([\"'])")
 _SPACE = re.compile(r"[^\S\n]+")
 
 
+def _after_tag(page: str, at: int) -> int:
+    """Where the tag around ``at`` ends. A ``>`` in a quoted value doesn't end it."""
+    while found := _TAG_END.search(page, at):
+        if not found[1]:
+            return found.end()
+        at = page.find(found[1], found.end()) + 1
+        if not at:
+            break
+    return len(page)
+
+
+def _after_hidden(page: str, name: str, at: int) -> int:
+    """Where the closing tag of a hidden element begins."""
+    found = re.compile(rf"</{name}(?=[\s/>])", re.I).search(page, at)
+    return found.start() if found else len(page)
+
+
 def page_text(page: str) -> str:
-    """The visible text of an HTML page, one line per block, without blank lines."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
-    lines = (line.strip() for line in _SPACE.sub(" ", text).split("\n"))
+    """The visible text of an HTML page, one line per block, without blank lines.
+
+    Table cells are parted by a space. Line ends of the source count as spaces, except in ``pre``.
+    As in a browser, a comment, tag or script that is never closed hides the rest of the page.
+    The page is gone through once, however broken it is.
+    """
+    pieces, at, preformatted = [], 0, False
+    while at < len(page):
+        found = _MARKUP.search(page, at)
+        text = html.unescape(page[at : found.start() if found else len(page)])
+        pieces.append(text if preformatted else text.replace("\n", " "))
+        if not found:
+            break
+        name, opens = (found[1] or "").lower(), found[0][1] != "/"
+        if found[0] == "<!--":
+            at = page.find("-->", found.end() - 2) + 3
+            at = at if at > 2 else len(page)
+        elif not name:  # a declaration or a stray sign
+            at = page.find(">", found.end()) + 1 or len(page)
+        else:
+            at = _after_tag(page, found.end())
+            if name in _HIDDEN and opens:
+                at = _after_hidden(page, name, at)
+            preformatted = opens if name == "pre" else preformatted
+            pieces.append("\n" if name in _BLOCKS else " " if name in _CELLS else "")
+    lines = (line.strip() for line in _SPACE.sub(" ", "".join(pieces)).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
