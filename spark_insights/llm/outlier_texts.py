@@ -28,13 +28,17 @@ VECTOR = {
 
 #: Share of the rows that a fit rests on, and how much wider the whole of a normal cloud in six
 #: dimensions is than this central share of it (ratio of variances).
-CORE, WIDER = 0.75, 1.36
+CORE, WIDER = 0.5, 1.79
+
+#: Small random sets of rows that the search for the central rows starts from.
+STARTS = 50
 
 #: Rows of one robust fit. Larger groups are fitted in parts of this size, then merged.
 PART_ROWS = 4096
 
-#: A source with fewer rows is judged by its whole language, a rare language by the whole table.
-LEAST_ROWS = 100
+#: The language counts as so many rows in the norm of each of its sources, and the whole table in
+#: that of each language. So a small source is judged mostly by its language, a large one by itself.
+SHARED_ROWS = 100
 
 _BYTES = np.arange(256)
 _SIGNS = {"n_symbols": b"#*$%&|<>", "n_capitals": bytes(range(65, 91)), "n_marks": b"!?.,;:-_()[]{}\"'/+=@~^"}
@@ -96,7 +100,7 @@ def central_rows(x: np.ndarray, floor: np.ndarray) -> np.ndarray:
     middle = np.median(x, axis=0)
     scale = np.maximum(1.4826 * np.median(np.abs(x - middle), axis=0), floor)
     starts = [np.argsort((((x - middle) / scale) ** 2).sum(axis=1), kind="stable")[:size]]
-    starts += [rng.choice(len(x), min(len(x), 2 * x.shape[1]), replace=False) for _ in range(5)]
+    starts += [rng.choice(len(x), min(len(x), 3), replace=False) for _ in range(STARTS)]
 
     def step(rows: np.ndarray) -> tuple[float, np.ndarray]:
         cov = np.cov(x[rows], rowvar=False, bias=True) + np.diag(floor**2)
@@ -116,19 +120,25 @@ _PAIRS = [(i, j) for i in range(len(VECTOR)) for j in range(i, len(VECTOR))]
 def _fit_part(table: pa.Table) -> pa.Table:
     """Number, sums and products of the central rows of one part, which add up over parts."""
     x, floor = np.array([table[name].to_numpy() for name in VECTOR]).T, np.array([v[1] for v in VECTOR.values()])
+    x = x[np.lexsort(x.T)]  # in any order of arrival, the same rows are found
     core = x[central_rows(x, floor)]
     sums = [len(core), *core.sum(axis=0), *((core[:, i] * core[:, j]).sum() for i, j in _PAIRS)]
     return pa.table({"group": table["group"][:1], **{f"m{i}": pa.array([float(v)]) for i, v in enumerate(sums)}})
 
 
-def _solve(sums: pa.Array) -> pa.Array:
-    """Centre and inverse covariance of each group, as one list of numbers."""
+def _solve(own: pa.Array, language: pa.Array, table: pa.Array) -> pa.Array:
+    """Centre and inverse covariance of each source, blended with its language's and the table's."""
     n, floor, out = len(VECTOR), np.array([v[1] for v in VECTOR.values()]), []
-    for count, *rest in sums.to_pylist():
-        centre, cov = np.array(rest[:n]) / count, np.zeros((n, n))
-        for (i, j), total in zip(_PAIRS, rest[n:]):
-            cov[i, j] = cov[j, i] = total / count - centre[i] * centre[j]
-        inverse = np.linalg.inv(cov * WIDER + np.diag(floor**2))
+    for levels in zip(table.to_pylist(), language.to_pylist(), own.to_pylist()):
+        centre, cov = np.zeros(n), np.zeros((n, n))
+        for depth, (count, *rest) in enumerate(levels):
+            mean, spread = np.array(rest[:n]) / count, np.zeros((n, n))
+            for (i, j), total in zip(_PAIRS, rest[n:]):
+                spread[i, j] = spread[j, i] = total / count - mean[i] * mean[j]
+            share = count / (count + SHARED_ROWS) if depth else 1
+            centre, cov = centre + share * (mean - centre), cov + share * (spread - cov)
+        unsure = 1 + 4 * n / levels[0][0]  # a small table tells little about the next text
+        inverse = np.linalg.inv((cov * WIDER + np.diag(floor**2)) * unsure)
         out.append([*centre.tolist(), *inverse.ravel().tolist()])
     return pa.array(out, pa.list_(pa.float64()))
 
@@ -138,8 +148,9 @@ def judge_texts(docs: DataFrame, limit: float = 5.0) -> DataFrame:
 
     A text fails the simple rules with fewer than 20 words or with more than 30 % of its words
     in repeated 8-word windows. The others are measured by ``VECTOR``. Its centre and covariance
-    rest on the central three quarters of the rows (minimum covariance determinant), so bad
-    texts do not widen the norm they are held against, even if a source has many.
+    rest on the central half of the rows (minimum covariance determinant), so bad texts do not
+    widen the norm they are held against, even if a source has many. Each source's estimate is
+    blended with its language's, and that with the whole table's, by their numbers of rows.
 
     Args:
         docs: ``doc_id``, ``text``, ``lang`` and ``source``; other columns are ignored.
@@ -147,8 +158,7 @@ def judge_texts(docs: DataFrame, limit: float = 5.0) -> DataFrame:
 
     Returns:
         One row per row of ``docs``: ``doc_id``, the counts of ``STATISTICS``, ``base_failed``,
-        ``distance`` (null where the simple rules failed, or where fewer than ``LEAST_ROWS``
-        texts passed them in the whole table) and ``kept``. A null text counts as empty and is
+        ``distance`` (null where the simple rules failed) and ``kept``. A null text counts as empty and is
         rejected; a null language or source is a value of its own.
     """
     counts = arrow_udf(
@@ -166,18 +176,20 @@ def judge_texts(docs: DataFrame, limit: float = 5.0) -> DataFrame:
     )
     vector = {name: F.expr(rule) for name, (rule, _) in VECTOR.items()}
     members = rows.where("NOT base_failed").select("deal", F.explode(F.array(*names)).alias("group"), *(v.alias(k) for k, v in vector.items()))
-    sizes = members.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_ROWS)
+    sizes = members.groupBy("group").agg(F.count("*").alias("n"))
     # One key for group and part: with two, the join's exchange would keep a whole group in a task.
     part = F.concat_ws(" ", F.pmod("deal", F.ceil(F.col("n") / PART_ROWS)).cast("string"), "group")
     parts = members.join(sizes, "group").withColumn("part", part).drop("deal", "n")
     moments = [f"m{i}" for i in range(1 + len(VECTOR) + len(_PAIRS))]
     sums = parts.groupBy("part").applyInArrow(_fit_part, "group string, " + ", ".join(f"{m} double" for m in moments))
     sums = sums.groupBy("group").agg(F.array(*(F.sum(m) for m in moments)).alias("sums"))
-    fits = store(sums.select("group", arrow_udf(_solve, "array<double>")("sums").alias("fit")), "text-norms")
-
+    sums = store(sums, "text-sums")
+    fits = rows.where("NOT base_failed").select(*names).distinct()
     for name in names:
-        rows = rows.join(fits.select(F.col("group").alias(name), F.col("fit").alias(f"fit_{name}")), name, "left")
-    rows = rows.withColumn("fit", F.coalesce(*(f"fit_{name}" for name in names)))
+        fits = fits.join(sums.select(F.col("group").alias(name), F.col("sums").alias(f"sums_{name}")), name)
+    fits = store(fits.select(names[0], arrow_udf(_solve, "array<double>")(*(f"sums_{name}" for name in names)).alias("fit")), "text-norms")
+
+    rows = rows.join(fits, names[0], "left")
     n, off = len(VECTOR), [v - F.col("fit")[i] for i, v in enumerate(vector.values())]
     square = sum(off[i] * off[j] * F.col("fit")[n + n * i + j] for i in range(n) for j in range(n))
     distance = F.when(~F.col("base_failed"), F.sqrt(F.greatest(square, F.lit(0.0))))

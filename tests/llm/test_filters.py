@@ -1,16 +1,19 @@
 """Text statistics, outliers, toxicity and URL rules."""
 
 import collections
+import itertools
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from spark_insights.llm.outlier_texts import STATISTICS, judge_texts, text_statistics
+from spark_insights.llm.outlier_texts import STATISTICS, VECTOR, WIDER, judge_texts, text_statistics
 from spark_insights.llm.toxicity import TOXIC, scored_documents, toxicity, train
 from spark_insights.llm.url_rules import RULES, judge_urls
 
+DOCS = "doc_id long, text string, lang string, source string"
 RULE_SCHEMA = "verdict string, host string, path string"
 
 
@@ -35,6 +38,35 @@ def test_statistics_of_short_texts_only():
         assert not got["n_repeat_words"].any()
 
 
+def test_verdict_equals_a_search_of_all_subsets(spark):
+    """The estimate of a small table, from the subset of least determinant among all of them."""
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(["tree", "a", "River", "walking,", "st#ne", "of"]) for _ in range(30)) for _ in range(11)] + ["## " * 15 + "b c d e " * 5]
+    got = {r.doc_id: r for r in judge_texts(spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], DOCS)).collect()}
+    found = {name: x.astype(float) for name, x in text_statistics(pa.array(texts)).items()}
+    x = np.array([eval(rule, {"sqrt": np.sqrt}, found) for rule, _ in VECTOR.values()]).T
+    usable = [i for i in range(len(texts)) if not got[i].base_failed]
+    floor = np.diag([least**2 for _, least in VECTOR.values()])
+
+    def spread(rows):
+        return np.cov(x[list(rows)], rowvar=False, bias=True)
+
+    core = min(itertools.combinations(usable, -(-len(usable) // 2)), key=lambda rows: np.linalg.det(spread(rows) + floor))
+    inverse = np.linalg.inv((spread(core) * WIDER + floor) * (1 + 4 * len(VECTOR) / len(core)))
+    for i in usable:
+        off = x[i] - x[list(core)].mean(axis=0)
+        assert abs(got[i].distance - np.sqrt(off @ inverse @ off)) < 1e-6
+        assert got[i].kept == (got[i].distance <= 5)
+
+
+def test_small_sources_are_judged_by_their_language(spark):
+    """Made-up sources of three texts, each with the same kind of clean text, and one bad text."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choice(["tree", "river", "of", "the", "walking"]) for _ in range(60)), "en", f"s{i // 3}") for i in range(240)]
+    rows.append((999, rows[0][1].replace(" ", "### "), "en", "s0"))
+    assert [r.doc_id for r in judge_texts(spark.createDataFrame(rows, DOCS)).where("NOT kept").collect()] == [999]
+
+
 def test_outliers_go_and_clean_texts_stay(spark):
     rng = random.Random(4)
     clean = [" ".join(rng.choice(["tree", "river", "of", "the", "walking", "stone,"]) for _ in range(80)) for _ in range(300)]
