@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from spark_insights.llm.outlier_texts import STATISTICS, VECTOR, WIDER, judge_texts, text_statistics
-from spark_insights.llm.toxicity import TOXIC, scored_documents, toxicity, train
+from spark_insights.llm.toxicity import DEPTH, TOXIC, WIDTHS, _hashed, _languages, scored_documents, toxicity, train
 from spark_insights.llm.url_rules import RULES, judge_urls
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -97,6 +97,25 @@ def test_toxicity_of_odd_texts(spark):
     assert all(0 <= x <= 1 for x in scores) and scores[0] == scores[1] < TOXIC <= scores[2]
 
 
+def test_scores_equal_a_plain_forward_pass(spark):
+    """Each filter slides over the words one by one; a text's strongest answers make its score."""
+    rows = [(i, f"some plain words {i % 7} " + ("vile thing" if i % 2 else "kind thing"), i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    net = train(docs, docs)
+    texts = ["", "vile", "a kind and plain thing", "Vile, vile! thing words some"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).select(toxicity(F.col("text"), net)).collect()]
+    for text, score in zip(texts, got):
+        words = [net.words[net.rows[w]].sum(axis=0) for w in _hashed(pa.array([text]))[0]] + [np.zeros(DEPTH)] * max(WIDTHS)
+        pooled, first = [], 0
+        for width in WIDTHS:
+            spans = [words[at : at + width] for at in range(len(words))]
+            pooled.append(np.max([sum(w @ net.filters[first + k] for k, w in enumerate(span)) for span in spans], axis=0))
+            first += width
+        raw = np.maximum(np.concatenate(pooled) + net.bias, 0) @ net.top[:-1] + net.top[-1]
+        limit = net.limits[_languages(_hashed(pa.array([text])))[0]]
+        assert abs(score - 1 / (1 + np.exp(limit - raw - np.log(TOXIC / (1 - TOXIC))))) < 1e-5
+
+
 def test_toxicity_with_few_labels_or_one_class(spark, data_root):
     assert scored_documents(spark, f"{data_root}/sf0.001").where("score BETWEEN 0 AND 1").count() == 200
     rows = [(i, f"some plain words {i} " + ("kind" if i else "vile"), int(i == 0)) for i in range(30)]
