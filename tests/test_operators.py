@@ -125,3 +125,17 @@ def test_ngrams(spark):
     assert bi == [(1, "a b"), (1, "b c")]
     uni = ngrams(words, "id", 1).count()
     assert uni == 4
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_skim_sends_group_tables_to_the_rows(spark):
+    from spark_insights.operators.profile import skim
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only joins that name their small side broadcast it
+    try:
+        assert "BroadcastHashJoin" in _plan(skim(spark.range(50).selectExpr("double(id) AS x", "string(id % 3) AS s")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
