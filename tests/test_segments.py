@@ -230,3 +230,11 @@ def test_topics_of_two_cleanings(spark, sf):
     for _, rows in got.sort_values("rank").groupby(["cleaning", "topic"]):
         assert rows["rank"].tolist() == [*range(1, 16)] and rows.term.is_unique
         assert rows.beta.is_monotonic_decreasing and rows.beta.sum() <= 1
+
+
+def test_topics_count_every_document_once(spark):
+    from spark_insights.operators.topics import fit_topics
+    counts = spark.createDataFrame([(d, f"w{(d * j) % 11}", 1 + j) for d in range(40) for j in (1, 2)], "doc long, term string, n long")
+    model, vocabulary = fit_topics(counts, "doc", k=3, seed=7, max_iter=2)
+    words = counts.agg(F.sum("n")).first()[0]
+    assert model.topicsMatrix().toArray().sum() == pytest.approx(words + vocabulary.count(), rel=1e-5)  # and the prior
