@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spark_insights.functions.strings import strip_space
 from spark_insights.plans.reviews import FIELD_LINE, RECORD_START, parse_feed
 from spark_insights.session import scratch_path
-from spark_insights.sources.tables import SCHEMAS, read_table, stream_path, validate_schema
+from spark_insights.sources.tables import SCHEMAS, batch_limit, read_table, stream_path, validate_schema
 
 OUTPUT_COLUMNS = ("feed_file", "record_no", "product_id", "user_id", "score", "text")
 LINE_SCHEMA = "feed_file string, line_no long, line string"
@@ -107,10 +107,10 @@ def _process(spark: SparkSession, out: str):
 
 
 def parse_feed_stream(spark: SparkSession, source_dir: str, out: str, file_name: str = "*",
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the incremental parser over every file available now; return all records so far."""
     stream = (spark.readStream.schema(SCHEMAS["review_feed"]).option("pathGlobFilter", file_name)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+              .options(**batch_limit(max_files_per_trigger)).parquet(source_dir))
     query = (stream.writeStream.foreachBatch(_process(spark, out)).option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -23,17 +23,18 @@ from spark_insights.plans.retail import LINE_MODEL_COLUMNS, buyer_attributes, re
 from spark_insights.operators.joins import flag_matches
 from spark_insights.functions.strings import strip_space
 from spark_insights.session import scratch_path
-from spark_insights.sources.tables import SCHEMAS, read_table, stream_path, validate_schema
+from spark_insights.sources.tables import SCHEMAS, batch_limit, read_table, stream_path, validate_schema
 
 
 def order_line_stream(spark: SparkSession, source: str, file_name: str = "*",
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Order lines of the file ``source``, or of all files in it, as a stream with the declared schema.
 
-    ``file_name`` is a pattern that can leave other files of a shared folder out.
+    ``file_name`` is a pattern that can leave other files of a shared folder out. A batch takes
+    ``max_files_per_trigger`` files, or else as many as ``batch_limit`` allows.
     """
     return (spark.readStream.schema(SCHEMAS["order_lines"]).option("pathGlobFilter", file_name)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+            .options(**batch_limit(max_files_per_trigger)).parquet(source))
 
 
 def _write_arrivals(out: str):
@@ -56,7 +57,7 @@ def merged_line_model(spark: SparkSession, out: str, buyers: DataFrame, returns:
 
 
 def ingest_order_lines(spark: SparkSession, source_dir: str, out: str, buyers: DataFrame, returns: DataFrame,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest over every file available now, then compact and return the line model."""
     query = (order_line_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger).writeStream
              .foreachBatch(_write_arrivals(out)).option("checkpointLocation", f"{out}/_checkpoint")
@@ -74,7 +75,7 @@ def incremental_order_ingest(spark: SparkSession, data_dir: str, output_dir: str
                               read_table(spark, data_dir, "returned_orders"))
 
 
-def monthly_sales_stream(spark: SparkSession, source_dir: str, out: str, max_files_per_trigger: int = 1,
+def monthly_sales_stream(spark: SparkSession, source_dir: str, out: str, max_files_per_trigger: int | None = None,
                          file_name: str = "*") -> DataFrame:
     """Maintain monthly sales over a stream of order lines and return the final table."""
     lines = order_line_stream(spark, source_dir, file_name, max_files_per_trigger)

@@ -68,3 +68,13 @@ def test_streams_read_a_table_stored_as_one_file_or_as_a_folder(spark, sf, tmp_p
         assert streaming_monthly_sales(spark, source).count() == monthly_sales_frame(read_table(spark, sf, "order_lines")).count()
         assert incremental_order_ingest(spark, source).count() == read_table(spark, sf, "order_lines").select("row_id").distinct().count()
         assert review_feed_incremental_parse(spark, source).count() == review_feed_parse(spark, sf).count()
+
+
+def _batches(out):
+    return len([f for f in os.listdir(f"{out}/_checkpoint/commits") if f.isdigit()])
+
+
+def test_small_files_share_a_batch_of_monthly_sales(spark, sf, tmp_path):
+    _split(spark, sf, str(tmp_path / "src"))
+    monthly_sales_stream(spark, str(tmp_path / "src"), str(tmp_path / "out"), file_name="order_lines_*.parquet")
+    assert _batches(tmp_path / "out") <= 2  # one with rows, and perhaps one that only cleans up
