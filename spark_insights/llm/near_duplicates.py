@@ -24,8 +24,14 @@ BROADCAST_EDGES = 500_000
 #: Hubs that a bucket gets in a round after the first.
 HUBS = 8
 
-#: Buckets of up to this many classes are compared in full if two rounds of hubs leave them in several groups.
-SMALL_BUCKET = 256
+#: Hubs get another round while a round finds more than one link for so many classes; then all classes are compared.
+CLASSES_PER_LINK = 10
+
+#: 64-bit numbers that hold a set's marks. More of them rule out more pairs before their sets are read.
+MARKS = 8
+
+#: Classes of a bucket that one task compares with its hubs; larger buckets are spread over several tasks.
+SPREAD = 4096
 
 
 @lru_cache(maxsize=1)
@@ -71,6 +77,19 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def marks(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bits per set: whether an odd number of its hashes falls on each bit.
+
+    A hash that only one of two sets holds changes one bit. So the sets differ in at least as
+    many hashes as their marks differ in bits.
+    """
+    width = 64 * MARKS
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    held = np.bincount(row * width + (values % np.uint64(width)).astype(np.int64), minlength=len(sets) * width)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64).reshape(len(sets), MARKS)
+
+
 def _describe(size: int):
     def run(batches):
         for batch in batches:
@@ -102,7 +121,9 @@ def _sets(size: int):
             values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
             found = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values))
             same = pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([same, found], ["same", "shingles"])
+            bits = pa.array(marks(sets).ravel())
+            bits = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * MARKS, pa.int32()), bits)
+            yield pa.RecordBatch.from_arrays([same, found, bits], ["same", "shingles", "marks"])
 
     return run
 
@@ -130,10 +151,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     further. The classes' MinHash bands name buckets. In each bucket all members are first
     compared with one hub only, each bucket with its own, which joins most copies with few pairs.
     A hub has then met the whole bucket and leaves it. While the members left are in several groups,
-    the bucket gets a few more hubs; if it is small, all its members become hubs. Large buckets go on
-    until a round finds no link. So the pairs grow in proportion to the documents, however many texts
-    share a template. Links may be missed only between texts that many others resemble almost, but
-    not quite, enough.
+    the bucket gets a few more hubs. Once they find few links, all members of different groups are
+    compared, however large the bucket. Pairs whose marks differ in too many bits can't be similar
+    enough; only the others are confirmed on their full sets. So no link within a bucket is missed, and
+    the pairs confirmed are few, however many texts share a template. Comparing the marks of a bucket
+    whose texts stay apart still takes time in proportion to the square of its size.
 
     Args:
         docs: ``doc_id`` (any whole-number type) and ``text``; other columns are ignored.
@@ -162,14 +184,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     sets = store(
         docs.join(one, docs.doc_id.eqNullSafe(one.doc_id), "left_semi")
         .select("text")
-        .mapInArrow(_sets(shingle_words), "same binary, shingles array<long>"),
+        .mapInArrow(_sets(shingle_words), "same binary, shingles array<long>, marks array<long>"),
         "shingles",
     )
 
     repeated = known.groupBy("doc_id").agg(F.min("same").alias("a"), F.max("same").alias("b")).where("doc_id IS NOT NULL AND a < b")
     links = known.join(repeated, "doc_id").select("a", F.col("same").alias("b"))
-    groups, turn, found = connected_components(links), 0, None
-    while turn < 3 or not found.isEmpty():
+    bits = sets.select("same", "marks").dropDuplicates(["same"])
+    groups, turn, n_found, in_full = connected_components(links), 0, 0, False
+    while not in_full:
         placed = members.join(groups.withColumnRenamed("node", "same"), "same", "left")
         placed = placed.select("bucket", "same", "n_shingles", F.coalesce("component", "same").alias("component"))
         order = F.xxhash64("same", "bucket")
@@ -179,25 +202,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
             .where("x < y")
             .select("bucket", "n", "first")
         )
-        chosen = order == F.col("first")
+        placed = store(placed.join(mixed, "bucket").join(bits, "same"), "mixed-buckets")
+        left = placed.agg(F.count_distinct("same")).first()[0]
+        if not left:
+            break
+        in_full = turn > 0 and n_found * CLASSES_PER_LINK <= left
+        chosen = F.lit(in_full) | (order == F.col("first"))
         if turn:
             chosen |= F.pmod(F.xxhash64("same", "bucket", F.lit(turn)), F.col("n")) < HUBS - 1
-        if turn > 1:
-            chosen |= F.col("n") <= SMALL_BUCKET
-        placed = store(placed.join(mixed, "bucket").withColumn("is_hub", chosen).drop("n", "first"), "mixed-buckets")
-        if placed.isEmpty():
-            break
-        hub = placed.where("is_hub").select("bucket", F.struct("same", "n_shingles", "component").alias("hub"))
+        parts = F.floor(F.col("n") / SPREAD).cast("int")
+        placed = placed.withColumn("is_hub", chosen).withColumn("part", F.pmod(F.hash("same"), parts + 1))
+        hub = placed.where("is_hub").select(
+            "bucket",
+            F.explode(F.sequence(F.lit(0), parts)).alias("part"),
+            F.struct("same", "n_shingles", "component", "marks").alias("hub"),
+        )
         low, high = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
+        differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("hub.marks")[i])) for i in range(MARKS))
         edges = (
-            placed.join(hub, "bucket")
+            placed.join(hub, ["bucket", "part"])
             .where((F.col("component") != F.col("hub.component")) & (100 * low >= percent * high))
+            .where((100 + percent) * differ <= (100 - percent) * (low + high))
             .where(~F.col("is_hub") | (F.col("same") < F.col("hub.same")))
             .select(F.least("same", "hub.same").alias("a"), F.greatest("same", "hub.same").alias("b"))
             .distinct()
         )
         found = store(_confirm(store(edges, "candidates"), sets, percent), "links")
-        if not found.isEmpty():
+        n_found = found.count()
+        if n_found:
             old = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
             groups = connected_components(old.union(found))
         members, turn = placed.where("NOT is_hub").select("same", "n_shingles", "bucket"), turn + 1

@@ -58,6 +58,18 @@ def test_pairs_among_texts_of_one_template_are_found(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(400)}
 
 
+def test_few_pairs_among_very_many_texts_of_one_template_are_found(spark):
+    """Made-up texts alike to 73 %, of which only every 200th has a partner alike to 77 %."""
+    rows = []
+    for i in range(2000):
+        words = [f"w{k}" for k in range(200)]
+        for k in range(6):
+            words[20 + 30 * k] = f"pair{i // 2}" if k == 0 and i % 200 < 2 else f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - 1 if i % 200 == 1 else i for i in range(2000)}
+
+
 def test_groups_of_repeated_ids_and_of_nothing(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "u v w x y z"), (2, "u v w x y z")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
