@@ -97,6 +97,18 @@ def test_toxicity_of_odd_texts(spark):
     assert all(0 <= x <= 1 for x in scores) and scores[0] == scores[1] < TOXIC <= scores[2]
 
 
+def test_toxicity_is_learnt_from_all_labelled_texts(spark, monkeypatch):
+    """A made-up sign that only the last quarter of the toxic texts holds, in the order of their hashed ids."""
+    ids = [r[0] for r in spark.range(4000).orderBy(F.xxhash64("id")).collect()]
+    rows = [(x, f"some plain words {x % 7} " + ("nasty" if i < 3000 else "vile"), 1) for i, x in enumerate(ids)]
+    rows += [(4000 + i, f"some plain words {i % 7} rare{i}", 0) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    texts = spark.createDataFrame([(f"some plain words 3 {x}",) for x in ("nasty", "vile", "new")], "text string").coalesce(1)
+    for size in (16_000, 1500):  # in one part and in several
+        monkeypatch.setattr("spark_insights.llm.toxicity.PART_TEXTS", size)
+        assert [r[0] >= TOXIC for r in texts.select(toxicity(F.col("text"), train(docs, docs))).collect()] == [True, True, False]
+
+
 def test_scores_equal_a_plain_forward_pass(spark):
     """Each filter slides over the words one by one; a text's strongest answers make its score."""
     rows = [(i, f"some plain words {i % 7} " + ("vile thing" if i % 2 else "kind thing"), i % 2) for i in range(80)]
