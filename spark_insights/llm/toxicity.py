@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -90,7 +90,7 @@ class Network(NamedTuple):
 def _hashed(texts: pa.Array) -> list[np.ndarray]:
     """The buckets of each word and of its stem (two columns) for each text; signs separate words."""
     found = []
-    for _, part in blocks(texts):
+    for _, part in blocks(texts, 1 << 20):
         data, offsets = text_bytes(part)
         buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(_LETTERS[data])]
         words = hash_words(pa.Array.from_buffers(pa.large_string(), len(part), buffers), lower=True)
@@ -158,11 +158,10 @@ def _untrained(common: np.ndarray) -> tuple[Network, list[np.ndarray]]:
 def _fit(net: Network, slopes: list[np.ndarray], texts: list[np.ndarray], toxic: np.ndarray, epochs: int, seed: list[int]) -> None:
     """Go through the texts ``epochs`` times and change the weights and ``slopes`` in place."""
     rng, weights = np.random.default_rng(seed), net[1:5]
-    texts = [net.rows[x] for x in texts]
     for _ in range(epochs):
         order = rng.permutation(len(texts))
         for some in np.split(order, range(BATCH, len(order), BATCH)):
-            words, starts = _joined([texts[i] for i in some])
+            words, starts = _joined([net.rows[texts[i]] for i in some])
             words[(rng.random(len(words)) < HIDDEN) & (words[:, 0] != BLANK)] = UNCOMMON
             answers = _responses(net, words)
             ends = np.append(starts[1:], len(words))
@@ -210,33 +209,41 @@ def _best_limit(steps: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> float:
     return -float(levels[at] + levels[min(at + 1, len(levels) - 1)]) / 2 / STEPS
 
 
-def _each_part(run: Callable[[int, pa.Table], pa.RecordBatch]):
-    """A task that calls ``run`` with each part it holds, in an order that depends on the texts' ids only."""
+def _each_part(run: Callable[[int, Iterable[pa.RecordBatch]], pa.RecordBatch]):
+    """A task that calls ``run`` with the number and the rows of the part it holds."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if held:
-            table = pa.Table.from_batches(held)
-            for part in table["part"].unique().to_pylist():
-                yield run(part, table.filter(pc.equal(table["part"], part)).sort_by("at"))
+        filled = (batch for batch in batches if batch.num_rows)
+        for first in filled:
+            yield run(first["part"][0].as_py(), chain([first], filled))
 
     return task
 
 
-def _texts(table: pa.Table, few: bool, aside: bool) -> tuple[list[np.ndarray], np.ndarray]:
-    """The texts to learn from, or those set ``aside`` to choose the limits, and which are toxic."""
-    toxic = table["toxic"].to_numpy()
-    place = np.where(toxic == 1, np.cumsum(toxic == 1), np.cumsum(toxic == 0))  # in its class, from 1
-    own = ((place % 4 == 0) == aside) | few
-    return _hashed(table["text"].combine_chunks().filter(pa.array(own))), toxic[own]
+def _texts(batches: Iterable[pa.RecordBatch], few: bool, aside: bool) -> tuple[list[np.ndarray], np.ndarray]:
+    """The texts to learn from, or those set ``aside`` to choose the limits, and which are toxic.
+
+    Only the hashed words of a part are held, never all its texts.
+    """
+    texts, classes, before = [], [np.zeros(0, np.int32)], np.zeros(2, np.int64)
+    for batch in batches:
+        toxic = batch["toxic"].to_numpy()
+        place = before[toxic] + np.where(toxic == 1, np.cumsum(toxic == 1), np.cumsum(toxic == 0))  # in its class, from 1
+        before += np.bincount(toxic, minlength=2)
+        own = ((place % 4 == 0) == aside) | few
+        texts += _hashed(batch["text"].filter(pa.array(own)))
+        classes.append(toxic[own])
+    return texts, np.concatenate(classes)
 
 
 def _common_buckets(rows: DataFrame, few: bool) -> tuple[np.ndarray, int]:
     """The buckets whose words enough texts hold, and the number of texts to learn from."""
 
-    def run(_: int, table: pa.Table) -> pa.RecordBatch:
-        texts, _ = _texts(table, few, False)
-        held = np.bincount(np.concatenate([np.zeros(0, np.int32), *map(np.unique, texts)]), minlength=BUCKETS)
+    def run(_: int, batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+        texts, _ = _texts(batches, few, False)
+        held = np.zeros(BUCKETS, np.int64)
+        for words in texts:
+            held[np.unique(words)] += 1
         seen = np.flatnonzero(held)
         return pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(held[seen], len(texts)))], ["bucket", "n"])
 
@@ -250,10 +257,10 @@ def _learn(rows: DataFrame, net: Network, slopes: list[np.ndarray], few: bool, e
     """Let every part go on from the same weights, and set them to the mean of what the parts make of them."""
     state = [*net[1:5], *slopes]
 
-    def run(part: int, table: pa.Table) -> pa.RecordBatch:
+    def run(part: int, batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
         own = Network(net.rows, *(w.copy() for w in net[1:5]), net.limits)
         steps = [x.copy() for x in slopes]
-        _fit(own, steps, *_texts(table, few, False), epochs, [3, turn, part])
+        _fit(own, steps, *_texts(batches, few, False), epochs, [3, turn, part])
         flat = np.concatenate([*(x.ravel() for x in own[1:5]), *(np.sqrt(x).ravel() for x in steps)]).astype(np.float64)
         flat = np.rint(np.pad(flat, (0, -len(flat) % COLUMNS)) * UNIT).astype(np.int64).reshape(-1, COLUMNS)
         return pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), *map(pa.array, flat.T.copy())], names)
@@ -268,8 +275,8 @@ def _learn(rows: DataFrame, net: Network, slopes: list[np.ndarray], few: bool, e
 
 
 def _choose_limits(rows: DataFrame, net: Network, few: bool) -> None:
-    def run(_: int, table: pa.Table) -> pa.RecordBatch:
-        texts, toxic = _texts(table, few, True)
+    def run(_: int, batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+        texts, toxic = _texts(batches, few, True)
         scores = [_raw_scores(net, texts[i : i + BATCH]) for i in range(0, len(texts), BATCH)]
         steps = np.rint(np.concatenate([np.zeros(0), *scores]) * STEPS).astype(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (_languages(texts), steps, toxic)], ["language", "step", "toxic"])
@@ -285,6 +292,13 @@ def _choose_limits(rows: DataFrame, net: Network, few: bool) -> None:
         net.limits[i] = common + (limit - common) * known / (known + SHARED_TEXTS)
 
 
+def _dealt(texts: DataFrame, parts: int) -> DataFrame:
+    """Deal labelled texts over ``parts`` by their ``doc_id``, each part to a task of its own and in a fixed order."""
+    at = F.xxhash64("doc_id")
+    rows = texts.select("text", "toxic", at.alias("at"), F.pmod(at, F.lit(parts)).cast("int").alias("part"))
+    return rows.repartitionById(parts, F.col("part")).sortWithinPartitions("at", "text")
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Network:
     """Train on all labelled texts; the same tables give the same network.
 
@@ -310,9 +324,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Network:
         return _undecided()
     few, n, chars = min(r.n for r in sizes) < FEW, sum(r.n for r in sizes), sum(r.chars for r in sizes)
     parts = 1 + max(n // PART_TEXTS, chars // PART_CHARS)
-    at = F.xxhash64("doc_id")
-    rows = docs.join(known, "doc_id").select("text", "toxic", at.alias("at"), F.pmod(at, F.lit(parts)).cast("int").alias("part"))
-    rows = materialize(rows.repartition(parts, "part"))
+    rows = materialize(_dealt(docs.join(known, "doc_id"), parts)).select("part", "text", "toxic")
     common, size = _common_buckets(rows, few)
     net, slopes = _untrained(common)
     epochs = max(LEAST_EPOCHS, min(EPOCHS, ENOUGH_BATCHES * BATCH // size), -(-LEAST_BATCHES * BATCH // size))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from spark_insights.llm.outlier_texts import STATISTICS, VECTOR, WIDER, judge_texts, text_statistics
-from spark_insights.llm.toxicity import DEPTH, TOXIC, WIDTHS, _hashed, _languages, scored_documents, toxicity, train
+from spark_insights.llm.toxicity import DEPTH, TOXIC, WIDTHS, _dealt, _hashed, _languages, scored_documents, toxicity, train
 from spark_insights.llm.url_rules import RULES, judge_urls
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -128,6 +128,12 @@ def test_scores_equal_a_plain_forward_pass(spark):
         assert abs(score - 1 / (1 + np.exp(limit - raw - np.log(TOXIC / (1 - TOXIC))))) < 1e-5
 
 
+def test_each_part_of_the_labelled_texts_has_a_task_of_its_own(spark):
+    texts = spark.range(700).selectExpr("id AS doc_id", "'a text' AS text", "0 AS toxic")
+    tasks = _dealt(texts, 7).groupBy(F.spark_partition_id()).agg(F.count_distinct("part").alias("n")).collect()
+    assert [task.n for task in tasks] == [1] * 7
+
+
 def test_toxicity_with_few_labels_or_one_class(spark, data_root):
     assert scored_documents(spark, f"{data_root}/sf0.001").where("score BETWEEN 0 AND 1").count() == 200
     rows = [(i, f"some plain words {i} " + ("kind" if i else "vile"), int(i == 0)) for i in range(30)]
