@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spark_insights.functions.strings import strip_space
 from spark_insights.plans.reviews import FIELD_LINE, RECORD_START, parse_feed
-from spark_insights.session import scratch_path
+from spark_insights.session import materialize, scratch_path
 from spark_insights.sources.tables import SCHEMAS, batch_limit, read_table, stream_path, validate_schema
 
 OUTPUT_COLUMNS = ("feed_file", "record_no", "product_id", "user_id", "score", "text")
@@ -57,14 +57,21 @@ def _mark_done(spark: SparkSession, base: str) -> None:
     fs.create(path, True).close()
 
 
-def split_complete(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def split_complete(lines: DataFrame, files: DataFrame, block_lines: int = 100_000) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(lines to parse now, lines still pending, per-file boundaries) for raw feed lines.
 
-    ``files`` holds, per file, the records already emitted and the last line they used.
+    ``files`` holds, per file, the records already emitted and the last line they used. Lines are
+    counted within blocks of ``block_lines`` line numbers, and a small table of block sizes supplies
+    the lines before each block, so no task has to order a whole file.
     """
-    known = lines.join(files, "feed_file", "left").fillna(0, ["done_records", "done_line"])
-    w = Window.partitionBy("feed_file").orderBy("line_no")
-    known = known.withColumn("__contig", F.col("line_no") == F.col("done_line") + F.row_number().over(w))
+    known = lines.join(files, "feed_file", "left").fillna(0, ["done_records", "done_line"]).withColumn(
+        "__block", F.floor(F.col("line_no") / block_lines))
+    sizes = known.groupBy("feed_file", "__block").agg(F.count(F.lit(1)).alias("__size"))
+    earlier = Window.partitionBy("feed_file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("feed_file", "__block", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
+    place = F.col("__before") + F.row_number().over(Window.partitionBy("feed_file", "__block").orderBy("line_no"))
+    known = materialize(known.join(before, ["feed_file", "__block"]).withColumn(
+        "__contig", F.col("line_no") == F.col("done_line") + place))
     key = F.regexp_extract(strip_space("line"), FIELD_LINE, 1)
     starts = known.where(F.col("__contig") & (key == RECORD_START)).groupBy("feed_file").agg(F.max("line_no").alias("__cut"))
     marked = known.join(starts, "feed_file", "left")

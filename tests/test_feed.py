@@ -1,4 +1,5 @@
 from spark_insights.plans.reviews import number_records, parse_feed, record_problems
+from spark_insights.streaming.feed import FILE_SCHEMA, split_complete
 
 # Made-up feed lines for the test: two files, a wrapped text, keys inside text, junk before the first record.
 LINES = [
@@ -45,6 +46,19 @@ def test_record_problems(spark):
                      (4, "bad_score"), (4, "missing_user"), (4, "repeated")]
 
 
+def test_complete_records_across_blocks(spark):
+    """Made-up lines: line 18 of f1 has not arrived, so what follows it must wait."""
+    late = [("f1", 19, "product/productId: P3"), ("f1", 20, "product/productId: P4")]
+    lines = spark.createDataFrame(LINES + late, "feed_file string, line_no long, line string")
+    files = spark.createDataFrame([], FILE_SCHEMA)
+    for block in (3, 100):
+        ready, pending, bounds = split_complete(lines, files, block_lines=block)
+        assert sorted((r.feed_file, r.line_no) for r in ready.collect()) == [("f1", n) for n in range(1, 14)]
+        assert sorted((r.feed_file, r.line_no) for r in pending.collect()) == [
+            ("f0", 1), ("f0", 2), *(("f1", n) for n in (14, 15, 16, 17, 19, 20))]
+        assert sorted(tuple(r) for r in bounds.collect()) == [("f0", 0, 0, 1), ("f1", 0, 0, 14)]
+
+
 def test_incremental_parse_matches_batch(spark, sf, tmp_path):
     import os
     from pyspark.sql import functions as F
